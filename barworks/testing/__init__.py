@@ -1,0 +1 @@
+"""Helpers for checking jobs: running reference SQL in DuckDB and comparing result tables."""
