@@ -14,18 +14,24 @@ ARRIVAL = ("landed_at", "batch_id", "line_no")
 OUTCOMES = ("bad_date", "bad_number", "negative", "accepted")
 
 
-def line_outcome() -> Column:
+def line_outcome(typed: dict[str, Column] | None = None) -> Column:
     """First problem of a typed line: bad_date, bad_number, negative, or accepted.
 
-    adj_close is not checked; it is replaced by close downstream.
+    ``typed`` maps ts and the checked fields to typed expressions (default: the columns of those
+    names). adj_close is not checked; it is replaced by close downstream.
     """
+    typed = typed or {}
+
+    def col(name: str) -> Column:
+        return typed.get(name, F.col(name))
+
     any_null = F.lit(False)
     any_negative = F.lit(False)
     for c in CHECKED_FIELDS:
-        any_null = any_null | F.col(c).isNull()
-        any_negative = any_negative | (F.col(c) < 0)
+        any_null = any_null | col(c).isNull()
+        any_negative = any_negative | (col(c) < 0)
     return (
-        F.when(F.col("ts").isNull(), "bad_date")
+        F.when(col("ts").isNull(), "bad_date")
         .when(any_null, "bad_number")
         .when(any_negative, "negative")
         .otherwise("accepted")

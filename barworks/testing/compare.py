@@ -29,6 +29,8 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
@@ -46,7 +48,7 @@ def _rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
     rows = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
 
     def key(r):
-        return tuple((v is None, str(type(v)), v if v is not None else 0) for v in r)
+        return tuple((v is None, str(type(v)), v if v is not None and not isinstance(v, tuple) else 0) for v in r)
 
     return sorted(rows, key=key)
 
@@ -54,6 +56,11 @@ def _rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
 def _close(a, b, rel: float, abs_: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return (
+            isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b)
+            and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+        )
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
