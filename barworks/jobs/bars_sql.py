@@ -173,3 +173,19 @@ MONTHLY_AVERAGES_SQL = _mart_select(
 MONTHLY_VOLUME_SQL = _mart_select("total_volume")
 MONTHLY_BAND_RANGE_SQL = _mart_select("max_upper_band", "min_lower_band")
 MONTHLY_LAST_DATE_SQL = _mart_select("last_date")
+
+LAYER_AUDIT_SQL = MART_CTES + """
+SELECT 'history' AS layer,
+       (SELECT count(*) FROM bar_history) + (SELECT count(*) FROM cast_bars) AS rows_in,
+       (SELECT count(*) FROM merged) AS rows_out,
+       (SELECT count(*) FROM bar_history WHERE ts IS NULL) + (SELECT count(*) FROM cast_bars WHERE ts IS NULL) AS null_dates,
+       (SELECT max(CAST(ts AS DATE)) FROM merged) AS latest_date
+UNION ALL
+SELECT 'core', (SELECT count(*) FROM merged), (SELECT count(*) FROM core),
+       (SELECT count(*) FROM merged WHERE ts IS NULL), (SELECT max(trade_date) FROM core)
+UNION ALL
+SELECT 'business', (SELECT count(*) FROM core), (SELECT count(*) FROM core),
+       (SELECT count(*) FROM core WHERE trade_date IS NULL), (SELECT max(trade_date) FROM core)
+UNION ALL
+SELECT 'mart', (SELECT count(*) FROM core), (SELECT count(*) FROM mart),
+       (SELECT count(*) FROM core WHERE trade_date IS NULL), (SELECT max(last_date) FROM mart)"""

@@ -1,0 +1,40 @@
+"""Layer audit: rows in and out, rows without a date, and the latest date, per layer."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _layer_row(name: str, inputs: list[tuple[DataFrame, Column]], output: DataFrame, latest: Column) -> DataFrame:
+    """One audit row: the input and output tagged, stacked and counted in a single aggregation."""
+    parts = [df.select(F.lit(0).alias("_side"), null_date.alias("_nd"), F.lit(None).cast("date").alias("_d"))
+             for df, null_date in inputs]
+    parts.append(output.select(F.lit(1).alias("_side"), F.lit(False).alias("_nd"), latest.cast("date").alias("_d")))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.agg(
+        F.lit(name).alias("layer"),
+        F.count_if(F.col("_side") == 0).cast("bigint").alias("rows_in"),
+        F.count_if(F.col("_side") == 1).cast("bigint").alias("rows_out"),
+        F.count_if((F.col("_side") == 0) & F.col("_nd")).cast("bigint").alias("null_dates"),
+        F.max("_d").alias("latest_date"),
+    )
+
+
+def layer_audit(history: DataFrame, cast: DataFrame, merged: DataFrame, core: DataFrame,
+                business: DataFrame, mart: DataFrame) -> DataFrame:
+    """One row per layer: history, core, business, mart.
+
+    Each row is a global aggregate (partial counts per task, one final merge), so the audit
+    moves no rows between tasks.
+    """
+    ts_null = F.col("ts").isNull()
+    date_null = F.col("trade_date").isNull()
+    return (
+        _layer_row("history", [(history, ts_null), (cast, ts_null)], merged, F.to_date("ts"))
+        .unionByName(_layer_row("core", [(merged, ts_null)], core, F.col("trade_date")))
+        .unionByName(_layer_row("business", [(core, date_null)], business, F.col("trade_date")))
+        .unionByName(_layer_row("mart", [(business, date_null)], mart, F.col("last_date")))
+    )

@@ -48,8 +48,9 @@ def target_return(mart: DataFrame) -> DataFrame:
 
 
 def with_lags_and_targets(mart: DataFrame) -> DataFrame:
-    """Every mart column with the nine lags and both labels, in one window pass."""
-    return mart.select(*mart.columns, *lag_columns(), *target_columns())
+    """Every mart column with the nine lags, both labels and a newest-month flag, in one pass."""
+    newest = F.lead("month").over(_by_month()).isNull().alias("_newest")
+    return mart.select(*mart.columns, *lag_columns(), *target_columns(), newest)
 
 
 def feature_matrix(mart: DataFrame, label: str = "target_return", keep_unlabelled_latest: bool = False) -> DataFrame:
@@ -65,10 +66,7 @@ def feature_matrix(mart: DataFrame, label: str = "target_return", keep_unlabelle
     for c in required:
         complete = complete & F.col(c).isNotNull()
     if keep_unlabelled_latest:
-        newest = F.row_number().over(
-            Window.partitionBy("symbol").orderBy(F.col("year").desc(), F.col("month").desc())
-        ) == 1
-        label_ok = F.col(label).isNotNull() | newest
+        label_ok = F.col(label).isNotNull() | F.col("_newest")
     else:
         label_ok = F.col(label).isNotNull()
     return enriched.where(complete & label_ok).select(
