@@ -142,3 +142,10 @@ def baseline_metrics(split: DataFrame) -> DataFrame:
     ).where(F.col("_pred").isNotNull())
     return error_metrics(scored, "target_return", "_pred")
 
+
+
+def month_index(year: Column | str = "year", month: Column | str = "month") -> Column:
+    """Months since year 0, so consecutive calendar months differ by one."""
+    y = F.col(year) if isinstance(year, str) else year
+    m = F.col(month) if isinstance(month, str) else month
+    return y * 12 + m - 1

@@ -61,3 +61,30 @@ def daily_bars_from_sources(history: DataFrame, cast: DataFrame) -> DataFrame:
     dated = arrivals(history, cast).withColumn("trade_date", F.to_date("ts"))
     out = keep_last_by(dated, ["symbol", "trade_date"], ["ts", *_ORDER], ["ts", *_DAILY_VALUES])
     return out.select("symbol", "trade_date", "ts", *_DAILY_VALUES)
+
+
+def landing_day_deltas(cast: DataFrame) -> DataFrame:
+    """Each landing day's contribution: per (day, symbol, ts), that day's last-arriving line.
+
+    A day's delta holds exactly the rows that day's fold changes, with their arrival order kept,
+    so the history after any day is the base folded with the deltas of that day and earlier.
+    """
+    dated = cast.where(F.col("ts").isNotNull()).withColumn("landing_day", F.to_date("landed_at"))
+    out = keep_last_by(dated, ["landing_day", "symbol", "ts"], list(ARRIVAL), [*ARRIVAL, *_VALUES])
+    return out.select("landing_day", "symbol", "ts", *ARRIVAL, *_VALUES)
+
+
+def fold_deltas(history: DataFrame, deltas: DataFrame, through_day=None) -> DataFrame:
+    """The history after folding in every landing day up to ``through_day`` (default all)."""
+    if through_day is not None:
+        deltas = deltas.where(F.col("landing_day") <= F.lit(through_day).cast("date"))
+    hist = clean_history(history).select(
+        "symbol", "ts", F.lit(0).alias("_side"), F.lit(None).cast("date").alias("landing_day"),
+        F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+        F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("bigint").alias("line_no"), *_VALUES,
+    )
+    days = deltas.select("symbol", "ts", F.lit(1).alias("_side"), "landing_day", *ARRIVAL, *_VALUES)
+    merged = keep_last_by(
+        hist.unionByName(days), ["symbol", "ts"], ["_side", "landing_day", *ARRIVAL], _VALUES
+    )
+    return merged.select(*schemas.HISTORY_COLUMNS)

@@ -141,11 +141,11 @@ def history_coverage_gaps(core: DataFrame) -> DataFrame:
     pairs = pairs.where(F.col("d1").isNotNull() & (F.datediff("d2", "d1") >= 2))
     missing = trading_days_between(inner_a, inner_b)
     # A trading day follows any date within a week, so the run's ends lie in a week-long window.
-    first = F.element_at(
-        F.filter(F.sequence(inner_a, F.least(inner_b, F.date_add(inner_a, 7))), is_trading_day), 1
+    first = F.try_element_at(
+        F.filter(F.sequence(inner_a, F.least(inner_b, F.date_add(inner_a, 7))), is_trading_day), F.lit(1)
     )
-    last = F.element_at(
-        F.filter(F.sequence(F.greatest(inner_a, F.date_sub(inner_b, 7)), inner_b), is_trading_day), -1
+    last = F.try_element_at(
+        F.filter(F.sequence(F.greatest(inner_a, F.date_sub(inner_b, 7)), inner_b), is_trading_day), F.lit(-1)
     )
     return pairs.select(
         "symbol", missing.cast("int").alias("missing_days"), first.alias("gap_start"), last.alias("gap_end")
