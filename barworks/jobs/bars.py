@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from barworks import schemas
+from barworks.functions.parsing import normalize_symbol, parse_timestamp_text
 from barworks.operators import cleaning, merge
+from barworks.operators.indicators import complete_bars as gate
+from barworks.operators.indicators import typed_daily_bars
 from barworks.operators.mart import monthly_rollup
 from barworks.plans.inputs import Tables
+from barworks.sinks.messages import json_messages
 from barworks.sources import landed as landed_src
 
 #: Default cutoff of the point-in-time history.
@@ -149,3 +153,43 @@ def monthly_last_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly mart planned from the input tables, without writing it."""
     return Tables(spark, tables_dir).mart()
+
+
+def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed line's date text beside the timestamp it parses to (null when unparsable)."""
+    landed = Tables(spark, tables_dir).landed()
+    return landed.select(
+        "batch_id", "line_no", normalize_symbol("symbol").alias("symbol"),
+        landed["ts"].alias("ts_text"), parse_timestamp_text("ts").alias("ts"),
+    )
+
+
+def drop_null_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed landed lines that carry a timestamp."""
+    return Tables(spark, tables_dir).cast().where("ts IS NOT NULL")
+
+
+def adjusted_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-date bars with the adjusted close replaced by the close, before validation."""
+    return typed_daily_bars(Tables(spark, tables_dir).daily()).drop("ts")
+
+
+def complete_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core bars passing the business gate: date, open, close and adjusted close present."""
+    return gate(Tables(spark, tables_dir).core())
+
+
+def union_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history with every typed landed line appended, aligned by column name."""
+    t = Tables(spark, tables_dir)
+    return merge.union_history(t.history(), t.cast().drop("batch_id", "line_no", "landed_at"))
+
+
+def sort_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged history in (symbol, ts) order, as the history is stored."""
+    return Tables(spark, tables_dir).merged().orderBy("symbol", "ts")
+
+
+def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every core bar as a (key, JSON value) record: nulls kept, dates as YYYY-MM-DD."""
+    return json_messages(Tables(spark, tables_dir).core().select(*schemas.CORE_COLUMNS))

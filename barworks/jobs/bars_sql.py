@@ -189,3 +189,23 @@ SELECT 'business', (SELECT count(*) FROM core), (SELECT count(*) FROM core),
 UNION ALL
 SELECT 'mart', (SELECT count(*) FROM core), (SELECT count(*) FROM mart),
        (SELECT count(*) FROM core WHERE trade_date IS NULL), (SELECT max(last_date) FROM mart)"""
+
+PARSE_DATES_SQL = "WITH" + CAST_BARS_CTE.replace(
+    "SELECT upper(trim(symbol)) AS symbol,", "SELECT upper(trim(symbol)) AS symbol, ts AS ts_text,"
+) + "\nSELECT batch_id, line_no, symbol, ts_text, ts FROM cast_bars"
+
+DROP_NULL_DATES_SQL = "WITH" + CAST_BARS_CTE + "\nSELECT * FROM cast_bars WHERE ts IS NOT NULL"
+
+ADJUSTED_CLOSE_SQL = MERGED_CTES + "," + DAILY_CTE + """
+SELECT symbol, trade_date, open, high, low, close, close AS adj_close, volume FROM daily"""
+
+COMPLETE_BARS_SQL = CORE_CTES + """
+SELECT * FROM core
+WHERE trade_date IS NOT NULL AND open IS NOT NULL AND close IS NOT NULL AND adj_close IS NOT NULL"""
+
+UNION_HISTORY_SQL = "WITH" + CAST_BARS_CTE + """
+SELECT symbol, CAST(ts AS TIMESTAMP) AS ts, open, high, low, close, adj_close, volume FROM bar_history
+UNION ALL
+SELECT symbol, ts, open, high, low, close, adj_close, volume FROM cast_bars"""
+
+SORT_HISTORY_SQL = UPSERT_HISTORY_SQL

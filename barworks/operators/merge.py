@@ -88,3 +88,8 @@ def fold_deltas(history: DataFrame, deltas: DataFrame, through_day=None) -> Data
         hist.unionByName(days), ["symbol", "ts"], ["_side", "landing_day", *ARRIVAL], _VALUES
     )
     return merged.select(*schemas.HISTORY_COLUMNS)
+
+
+def union_history(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """History with a batch appended, columns aligned by name; columns a side lacks are null."""
+    return history.unionByName(batch, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from barworks.session import work_dir
-from barworks.sources.history import _hadoop_fs, path_exists
+from barworks.sources.history import hadoop_fs, path_exists
 
 
 def inputs_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -23,7 +23,7 @@ def inputs_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         if not path_exists(spark, p):
             h.update(b"-")
             continue
-        fs, jpath = _hadoop_fs(spark, p)
+        fs, jpath = hadoop_fs(spark, p)
         files = fs.listFiles(jpath, True)
         while files.hasNext():
             st = files.next()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks import schemas
-from barworks.sources.history import _hadoop_fs, path_exists
+from barworks.sources.history import hadoop_fs, path_exists
 
 CSV_COLUMNS = ["ts", "open", "high", "low", "close", "adj_close", "volume"]
 
@@ -42,7 +42,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path_exists(spark, path):
         return _empty(spark)
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if fs.getContentSummary(jpath).getLength() == 0:
         return _empty(spark)
     raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)

@@ -15,7 +15,7 @@ from barworks.functions.parsing import nan_to_null
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -23,7 +23,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -35,7 +35,7 @@ def read_history_file(spark: SparkSession, path: str) -> DataFrame:
     """History at ``path``. Missing or zero-byte history is empty; unreadable history raises."""
     if not path_exists(spark, path):
         return empty_history(spark)
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if fs.getContentSummary(jpath).getLength() == 0:
         return empty_history(spark)
     try:
@@ -60,7 +60,7 @@ def version_numbers(spark: SparkSession, root: str) -> list[int]:
     """Completed versions under ``root`` (folders ``v=N`` holding a _SUCCESS marker)."""
     if not path_exists(spark, root):
         return []
-    fs, jpath = _hadoop_fs(spark, root)
+    fs, jpath = hadoop_fs(spark, root)
     out = []
     for status in fs.listStatus(jpath):
         m = _VERSION.match(status.getPath().getName())
