@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barworks.functions.calendar import HOLIDAYS, is_trading_day
 from barworks.functions.parsing import CHECKED_FIELDS, parse_number_text, parse_timestamp_text
 from barworks.operators.cleaning import ARRIVAL, line_outcome
+from barworks.session import work_dir
 
 RAW_TEXT = ("symbol", "ts", "open", "high", "low", "close", "volume")
 OUTCOMES = ("bad_date", "bad_number", "negative", "accepted")
@@ -67,24 +68,53 @@ def late_bar_report(cast: DataFrame, max_days: int = 3) -> DataFrame:
     ).where(F.col("lag_days") > max_days)
 
 
-def bar_corrections(cast: DataFrame) -> DataFrame:
+def bar_corrections(cast: DataFrame, chunks: int | None = None) -> DataFrame:
     """Accepted lines that changed a value of the previous accepted delivery of the same bar.
 
-    The window is keyed by (symbol, ts): it holds the deliveries of one bar only.
+    "Previous" follows arrival order within a bar, so the lines of one bar must be compared in
+    sequence. To keep a bar delivered an enormous number of times from landing in one task, the
+    lines are range-partitioned on (symbol, ts, arrival): a hot bar is cut into consecutive
+    chunks on different tasks. Each chunk compares its lines locally; the first line of a chunk
+    takes its predecessor from the last line of the bar's previous chunk, found from a small
+    per-chunk summary.
     """
-    w = Window.partitionBy("symbol", "ts").orderBy(*ARRIVAL)
-    lines = accepted_lines(cast)
-    prev = {c: F.lag(c).over(w) for c in CHECKED_FIELDS}
-    has_prev = F.lag("line_no").over(w).isNotNull()
+    spark = cast.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["symbol", "ts", *ARRIVAL]
+    lines = accepted_lines(cast).select(*order, *CHECKED_FIELDS)
+    # The chunk of a line is the range partition it lands in; the partitioned lines are written
+    # to the checkpoint folder once so every branch below sees the same chunks.
+    work_dir(spark)
+    chunked = lines.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+    w = Window.partitionBy("symbol", "ts", "_chunk").orderBy(*ARRIVAL)
+    local = chunked.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        *[F.lag(c).over(w).alias(f"_p_{c}") for c in CHECKED_FIELDS],
+    )
+    last_of_chunk = local.groupBy("symbol", "ts", "_chunk").agg(
+        F.max(F.struct(*ARRIVAL, *CHECKED_FIELDS)).alias("_last")
+    )
+    by_chunk = Window.partitionBy("symbol", "ts").orderBy("_chunk")
+    carried = last_of_chunk.select(
+        "symbol", "ts", "_chunk", F.lag("_last").over(by_chunk).alias("_carry")
+    )
+    firsts = local.where(F.col("_rn") == 1).join(carried, ["symbol", "ts", "_chunk"], "left").select(
+        *order, *CHECKED_FIELDS, *[F.col(f"_carry.{c}").alias(f"_p_{c}") for c in CHECKED_FIELDS],
+        F.col("_carry").isNotNull().alias("_has_prev"),
+    )
+    rest = local.where(F.col("_rn") > 1).select(
+        *order, *CHECKED_FIELDS, *[f"_p_{c}" for c in CHECKED_FIELDS], F.lit(True).alias("_has_prev")
+    )
+    paired = firsts.unionByName(rest)
     changed = F.lit(False)
     for c in CHECKED_FIELDS:
-        changed = changed | ~F.col(c).eqNullSafe(prev[c])
-    return lines.select(
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    return paired.where(F.col("_has_prev") & changed).select(
         "batch_id", "line_no", "symbol", "ts", "landed_at",
-        prev["close"].alias("prev_close"), F.col("close").alias("new_close"),
-        prev["volume"].alias("prev_volume"), F.col("volume").alias("new_volume"),
-        (has_prev & changed).alias("_is_correction"),
-    ).where("_is_correction").drop("_is_correction")
+        F.col("_p_close").alias("prev_close"), F.col("close").alias("new_close"),
+        F.col("_p_volume").alias("prev_volume"), F.col("volume").alias("new_volume"),
+    )
 
 
 def duplicate_file_report(landed: DataFrame) -> DataFrame:
