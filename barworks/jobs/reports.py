@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barworks import schemas
-from barworks.operators import features as feat
 from barworks.operators import forecast_log as flog
 from barworks.operators import reports as rep
 from barworks.plans.inputs import Tables
@@ -73,9 +72,7 @@ def largest_opening_gaps(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 def symbol_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: kept date range, bars, mart months and model rows."""
-    t = Tables(spark, tables_dir)
-    mart = t.mart()
-    return rep.symbol_coverage_summary(t.core(), mart, feat.feature_matrix(mart))
+    return rep.symbol_coverage_summary(Tables(spark, tables_dir).core())
 
 
 def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

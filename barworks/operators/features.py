@@ -61,17 +61,20 @@ def feature_matrix(mart: DataFrame, label: str = "target_return", keep_unlabelle
     its label, so it can be scored (the next-month variant).
     """
     enriched = with_lags_and_targets(mart)
-    required = [c for c in schemas.MART_COLUMNS] + lag_column_names()
+    return enriched.where(is_model_row(label, keep_unlabelled_latest)).select(
+        "symbol", "year", "month", F.col(label).alias("target_return"), *schemas.FEATURE_COLUMNS
+    )
+
+
+def is_model_row(label: str = "target_return", keep_unlabelled_latest: bool = False) -> Column:
+    """Whether a row of ``with_lags_and_targets`` is complete enough to be a model row."""
     complete = F.lit(True)
-    for c in required:
+    for c in [*schemas.MART_COLUMNS, *lag_column_names()]:
         complete = complete & F.col(c).isNotNull()
+    label_ok = F.col(label).isNotNull()
     if keep_unlabelled_latest:
-        label_ok = F.col(label).isNotNull() | F.col("_newest")
-    else:
-        label_ok = F.col(label).isNotNull()
-    return enriched.where(complete & label_ok).select(
-        "symbol", "year", "month", F.col(label).alias("target_return"), *schemas.FEATURE_COLUMNS
-    )
+        label_ok = label_ok | F.col("_newest")
+    return complete & label_ok
 
 
 def assemble_features(features: DataFrame) -> DataFrame:

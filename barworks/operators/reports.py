@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from barworks.functions.calendar import HOLIDAYS, is_trading_day
 from barworks.functions.parsing import CHECKED_FIELDS, parse_number_text, parse_timestamp_text
 from barworks.operators.cleaning import ARRIVAL, line_outcome
+from barworks.operators.features import is_model_row, with_lags_and_targets
+from barworks.operators.mart import monthly_aggregates
+from barworks.schemas import MART_COLUMNS
 from barworks.session import work_dir
 
 RAW_TEXT = ("symbol", "ts", "open", "high", "low", "close", "volume")
@@ -236,18 +239,27 @@ def largest_opening_gaps(core: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def symbol_coverage_summary(core: DataFrame, mart: DataFrame, features: DataFrame) -> DataFrame:
-    """Per symbol: first and last kept date, bar count, mart months and model rows."""
-    bars = core.groupBy("symbol").agg(
-        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
-        F.count(F.lit(1)).alias("bars"),
+def symbol_coverage_summary(core: DataFrame) -> DataFrame:
+    """Per symbol: first and last kept date, bar count, mart months and model rows.
+
+    One pass: the monthly rollup also counts bars and keeps the first date, the model-row test
+    runs on the same monthly rows, and a final per-symbol aggregation sums them up. Every symbol
+    with a bar has at least one month, so no join is needed.
+    """
+    aggs = monthly_aggregates()
+    monthly = core.groupBy(
+        "symbol", F.year("trade_date").cast("int").alias("year"), F.month("trade_date").cast("int").alias("month")
+    ).agg(
+        *[aggs[m].alias(m) for m in MART_COLUMNS[3:]],
+        F.count(F.lit(1)).alias("_bars"), F.min("trade_date").alias("_first"),
     )
-    months = mart.groupBy("symbol").agg(F.count(F.lit(1)).alias("months"))
-    rows = features.groupBy("symbol").agg(F.count(F.lit(1)).alias("feature_rows"))
-    return bars.join(months, "symbol", "left").join(rows, "symbol", "left").select(
-        "symbol", "first_date", "last_date", "bars",
-        F.coalesce("months", F.lit(0)).cast("bigint").alias("months"),
-        F.coalesce("feature_rows", F.lit(0)).cast("bigint").alias("feature_rows"),
+    rows = with_lags_and_targets(monthly).withColumn("_model_row", is_model_row())
+    return rows.groupBy("symbol").agg(
+        F.min("_first").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("_bars").cast("bigint").alias("bars"),
+        F.count(F.lit(1)).alias("months"),
+        F.count_if("_model_row").cast("bigint").alias("feature_rows"),
     )
 
 
