@@ -9,6 +9,7 @@ reports success over stale or missing layers.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from barworks.sinks.layers import LayerAudit, read_layer, write_layer
 from barworks.sinks.staging import staging_sink
 from barworks.sources.history import latest_version_path, next_version_path, read_history_file
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class RunReport:
@@ -89,9 +92,14 @@ def build_layers(spark: SparkSession, layout: Layout, base_history: DataFrame, c
     report.audits["core"] = build_core(spark, layout.staging, layout.core)
     report.audits["business"] = build_business(spark, layout.core, layout.business)
     report.audits["mart"] = build_mart(spark, layout.business, layout.mart)
-    for name in ("core", "business", "mart"):
-        if report.audits[name].rows == 0:
+    previous = "history"
+    for name in ("staging", "core", "business", "mart"):
+        audit = report.audits[name]
+        log.info("%s layer: %d rows in, %d rows out, latest date %s, %d without a date",
+                 name, report.audits[previous].rows, audit.rows, audit.latest_date, audit.null_dates)
+        if audit.rows == 0:
             raise ValueError(f"{name} layer is empty")
+        previous = name
     return report
 
 
