@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the bar jobs return, used by the tests.
+"""SQL (DuckDB dialect) stating what the bar jobs return, used by the tests.
 
 Each constant is a complete query over views named after the input tables. The shared common
 table expressions below spell out parsing, merging, per-date choice, validation, indicators and

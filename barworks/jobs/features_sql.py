@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model-table jobs, built on the mart's SQL."""
+"""Expected results as SQL (DuckDB dialect) for the model-table jobs, built on the mart's SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the wide-download and topic jobs."""
+"""Expected results as SQL (DuckDB dialect) for the wide-download and topic jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reporting jobs."""
+"""Expected results as SQL (DuckDB dialect) for the reporting jobs."""
 
 from __future__ import annotations
 

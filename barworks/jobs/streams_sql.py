@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs: what each returns once every file is in."""
+"""Expected results as SQL (DuckDB dialect) for the streaming jobs: what each returns once every file is in."""
 
 from __future__ import annotations
 

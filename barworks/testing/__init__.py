@@ -1 +1 @@
-"""Helpers for checking jobs: running reference SQL in DuckDB and comparing result tables."""
+"""Helpers for checking jobs: running expected-result SQL in DuckDB and comparing result tables."""

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result, row by row with a tolerance."""
+"""Comparing a Spark result with a DuckDB expected result, row by row with a tolerance."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def mismatches(spark_df: DataFrame, expected: pd.DataFrame, rel: float = 1e-9, a
     cols = list(spark_df.columns)
     missing = [c for c in cols if c not in expected.columns]
     if missing:
-        return [f"reference lacks columns {missing}"]
+        return [f"expected result lacks columns {missing}"]
     got = _rows(spark_df.toPandas(), cols)
     want = _rows(expected, cols)
     if len(got) != len(want):
