@@ -12,10 +12,12 @@ from barworks.sources.history import hadoop_fs, path_exists
 
 
 def inputs_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Short hash of the input files' names, sizes and modification times.
+    """Short hash of the input tables' locations, sizes and modification times.
 
     Layers written from the same inputs land in the same folder, so a later job (scoring, a
-    rerun) finds the model and layers that belong to exactly those inputs.
+    rerun) finds the model and layers that belong to exactly those inputs. Only the top-level
+    entry of each table is inspected (one metadata call per table), never a recursive listing,
+    so the cost does not grow with the number of files.
     """
     h = hashlib.sha1()
     for p in paths:
@@ -24,10 +26,8 @@ def inputs_fingerprint(spark: SparkSession, paths: list[str]) -> str:
             h.update(b"-")
             continue
         fs, jpath = hadoop_fs(spark, p)
-        files = fs.listFiles(jpath, True)
-        while files.hasNext():
-            st = files.next()
-            h.update(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}".encode())
+        st = fs.getFileStatus(jpath)
+        h.update(f"{st.getLen()}:{st.getModificationTime()}".encode())
     return h.hexdigest()[:16]
 
 
