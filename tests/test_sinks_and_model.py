@@ -189,3 +189,28 @@ def test_forecast_log_change_pct(spark):
     assert abs(got[1].price_check - 210) < 1e-9 and abs(got[1].change_pct - 5) < 1e-9
     assert got[1].run_month == dt.date(2024, 10, 1)
     assert got[2].change_pct is None and got[3].change_pct is None and got[3].price_check is None
+
+
+def test_history_missing_empty_or_unreadable(spark, scratch):
+    from barworks.sources.history import read_history_file
+
+    assert read_history_file(spark, os.path.join(scratch, "missing")).count() == 0
+    empty = os.path.join(scratch, "empty.parquet")
+    open(empty, "w").close()
+    assert read_history_file(spark, empty).count() == 0
+    broken = os.path.join(scratch, "broken.parquet")
+    with open(broken, "w") as fh:
+        # Made-up bytes that are not a Parquet file.
+        fh.write("not a parquet file")
+    with pytest.raises(ValueError, match="unreadable"):
+        read_history_file(spark, broken)
+
+
+def test_ingest_fails_naming_unknown_symbols(spark, data_root):
+    from barworks.jobs.bars import ingest_bars
+
+    sf = os.path.join(data_root, "sf0.001")
+    got = ingest_bars(spark, sf, [" kvr.xa"])
+    assert {r.symbol for r in got.select("symbol").distinct().collect()} == {"KVR.XA"}
+    with pytest.raises(ValueError, match="NOPE.XX"):
+        ingest_bars(spark, sf, ["nope.xx"])
