@@ -58,7 +58,12 @@ def daily_bars_from_sources(history: DataFrame, cast: DataFrame) -> DataFrame:
     arrival. Ordering by (ts, arrival) inside one ``(symbol, trade_date)`` group gives the same
     row as merging first and choosing per date afterwards, with one shuffle instead of two.
     """
-    dated = arrivals(history, cast).withColumn("trade_date", F.to_date("ts"))
+    return daily_bars_from_arrivals(arrivals(history, cast))
+
+
+def daily_bars_from_arrivals(arrived: DataFrame) -> DataFrame:
+    """Per-date bars from rows already in the ``arrivals`` layout (side and arrival columns)."""
+    dated = arrived.withColumn("trade_date", F.to_date("ts"))
     out = keep_last_by(dated, ["symbol", "trade_date"], ["ts", *_ORDER], ["ts", *_DAILY_VALUES])
     return out.select("symbol", "trade_date", "ts", *_DAILY_VALUES)
 

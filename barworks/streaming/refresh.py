@@ -1,15 +1,18 @@
 """Incremental refresh: fold newly landed files into history and keep the layers current.
 
-Every micro-batch
+The refresh keeps a log of merged lines, bucketed by a hash of the symbol. It starts with the
+stored history (batch -1); then every micro-batch
 
-1. reduces its typed lines to the last arrival per (symbol, ts) and stores them as the batch's
-   part of the history log;
-2. recomputes core, business and the monthly mart for the symbols it touched, from the base
-   history plus every logged line of those symbols, and stores those rows under the batch id.
+1. reduces its typed lines to the last arrival per (symbol, ts) and appends them to the log as
+   the batch's own folder, split by bucket;
+2. reads back only the buckets its symbols fall in (partition pruning keeps the rest of the
+   log unread), keeps the lines of those symbols, and recomputes core, business and the monthly
+   mart for them from their whole history, storing the rows under the batch id.
 
 A symbol's current rows are the ones written by the latest batch that touched it. A correction
-of any age is applied because the touched symbol is recomputed in full; the result does not
-depend on how files were grouped into batches, since each logged line keeps its arrival order.
+of any age is applied because a touched symbol is recomputed in full; the result does not
+depend on how files were grouped into batches, since every logged line keeps its arrival order,
+and a replayed batch rewrites its own folders with the same rows.
 """
 
 from __future__ import annotations
@@ -21,15 +24,21 @@ from barworks import schemas
 from barworks.operators.cleaning import ARRIVAL, keep_last_by
 from barworks.operators.indicators import business_layer, core_layer
 from barworks.operators.mart import monthly_mart
-from barworks.operators.merge import daily_bars_from_sources
+from barworks.operators.merge import arrivals, daily_bars_from_arrivals
 from barworks.plans.layout import Layout
 from barworks.sources.history import path_exists
 from barworks.sources.landed import cast_bars
 from barworks.streaming.batches import landed_stream, read_batches, run_available, write_batch
 
 BASE_BATCH = -1
-_LOG_DDL = ("symbol string, ts timestamp_ntz, open double, high double, low double, close double, "
-            "adj_close double, volume double, batch_id bigint, line_no bigint, landed_at timestamp_ntz")
+#: Number of symbol buckets in the line log; a batch reads only the buckets it touches.
+BUCKETS = 64
+_ORDER = ["_side", *ARRIVAL]
+_VALUES = schemas.HISTORY_COLUMNS[2:]
+
+
+def symbol_bucket(col: str = "symbol"):
+    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
 class RefreshTables:
@@ -45,23 +54,38 @@ class RefreshTables:
         self.checkpoint = f"{self.root}/checkpoint"
 
 
-def _logged_lines(spark: SparkSession, tables: RefreshTables) -> DataFrame:
-    return read_batches(spark, tables.lines, _LOG_DDL).drop("batch")
-
-
-def _layers_for(history: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    core = core_layer(daily_bars_from_sources(history, lines))
+def _log_lines(arrived: DataFrame, tables: RefreshTables, batch_id: int) -> bool:
+    """Appends the batch's last arrival per (symbol, ts) to the line log, split by bucket.
+
+    Returns False, writing nothing, when the batch holds no line with a timestamp.
+    """
+    reduced = keep_last_by(arrived, ["symbol", "ts"], _ORDER, [*_ORDER, *_VALUES])
+    if reduced.isEmpty():
+        return False
+    (
+        reduced.select("symbol", "ts", *_ORDER, *_VALUES, symbol_bucket())
+        .write.mode("overwrite").partitionBy("bucket").parquet(f"{tables.lines}/batch={batch_id}")
+    )
+    return True
+
+
+def _refresh_layers(spark: SparkSession, tables: RefreshTables, batch_id: int) -> None:
+    """Recomputes every layer for the symbols the batch logged and stores them under its id."""
+    logged = spark.read.parquet(f"{tables.lines}/batch={batch_id}")
+    touched = logged.select("symbol", "bucket").distinct()
+    # The bucket ids are bounded by BUCKETS, so the list is small whatever the batch size.
+    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+    history = (
+        spark.read.option("basePath", tables.lines).parquet(f"{tables.lines}/batch=*")
+        .where(F.col("bucket").isin(buckets))
+        .join(touched, ["symbol", "bucket"], "left_semi")
+    )
+    core = core_layer(daily_bars_from_arrivals(history))
     business = business_layer(core)
-    return core, business, monthly_mart(business)
-
-
-def _write_layers(tables: RefreshTables, batch_id: int, touched: DataFrame, history: DataFrame,
-                  lines: DataFrame) -> None:
-    core, business, mart = _layers_for(history, lines)
-    write_batch(touched, tables.touched, batch_id)
+    write_batch(touched.select("symbol"), tables.touched, batch_id)
     write_batch(core, tables.core, batch_id)
     write_batch(business, tables.business, batch_id)
-    write_batch(mart, tables.mart, batch_id)
+    write_batch(monthly_mart(business), tables.mart, batch_id)
 
 
 def current(spark: SparkSession, tables: RefreshTables, which: str, columns: list[str]) -> DataFrame:
@@ -76,20 +100,15 @@ def incremental_refresh(spark: SparkSession, layout: Layout, base_history: DataF
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Runs the refresh over every file available under ``landing_path`` and returns the mart."""
     tables = RefreshTables(layout)
-    if not path_exists(spark, f"{tables.touched}/batch={BASE_BATCH}/_SUCCESS"):
-        base_symbols = base_history.select("symbol").distinct()
-        empty = spark.createDataFrame([], schemas.LANDED_BARS)
-        _write_layers(tables, BASE_BATCH, base_symbols, base_history, cast_bars(empty))
+    no_lines = cast_bars(spark.createDataFrame([], schemas.LANDED_BARS))
+    if not path_exists(spark, f"{tables.mart}/batch={BASE_BATCH}/_SUCCESS"):
+        if _log_lines(arrivals(base_history, no_lines), tables, BASE_BATCH):
+            _refresh_layers(spark, tables, BASE_BATCH)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = cast_bars(batch).where(F.col("ts").isNotNull())
-        values = [c for c in schemas.CAST_BAR_COLUMNS if c not in ("symbol", "ts")]
-        reduced = keep_last_by(typed, ["symbol", "ts"], list(ARRIVAL), values)
-        write_batch(reduced.select(*schemas.CAST_BAR_COLUMNS), tables.lines, batch_id)
-        touched = spark.read.parquet(f"{tables.lines}/batch={batch_id}").select("symbol").distinct()
-        lines = _logged_lines(spark, tables).join(touched, "symbol", "left_semi")
-        history = base_history.join(touched, "symbol", "left_semi")
-        _write_layers(tables, batch_id, touched, history, lines)
+        empty_history = spark.createDataFrame([], schemas.BAR_HISTORY)
+        if _log_lines(arrivals(empty_history, cast_bars(batch)), tables, batch_id):
+            _refresh_layers(spark, tables, batch_id)
 
     stream = landed_stream(spark, landing_path, schemas.LANDED_BARS, max_files_per_trigger)
     run_available(stream, tables.checkpoint, handle)
@@ -98,4 +117,3 @@ def incremental_refresh(spark: SparkSession, layout: Layout, base_history: DataF
 
 def current_core(spark: SparkSession, layout: Layout) -> DataFrame:
     return current(spark, RefreshTables(layout), "core", schemas.CORE_COLUMNS)
-
