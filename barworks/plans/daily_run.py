@@ -20,7 +20,7 @@ from barworks.operators import features as feat
 from barworks.operators.forecast import price_forecast
 from barworks.operators.indicators import business_layer, core_layer
 from barworks.operators.mart import monthly_mart, require_rows
-from barworks.operators.merge import dedup_by_date, upsert_history
+from barworks.operators.merge import dedup_by_date, overlay_history, upsert_history
 from barworks.plans.layout import Layout
 from barworks.sinks import jdbc
 from barworks.sinks.layers import LayerAudit, read_layer, write_layer
@@ -51,11 +51,12 @@ def merge_into_history(spark: SparkSession, layout: Layout, base_history: DataFr
                        version: int | None = None) -> tuple[str, LayerAudit]:
     """Upserts typed landed lines into the newest stored history and writes a new version.
 
-    The first run starts from ``base_history``. The new version never overwrites the one being
-    read; rows are stored sorted by (symbol, ts).
+    The newest stored version overlays ``base_history`` (its rows win for the bars it holds;
+    the base still supplies symbols it does not cover). The new version never overwrites the
+    one being read; rows are stored sorted by (symbol, ts).
     """
     prev_path = latest_version_path(spark, layout.history)
-    prev = read_history_file(spark, prev_path) if prev_path else base_history
+    prev = overlay_history(base_history, read_history_file(spark, prev_path)) if prev_path else base_history
     merged = upsert_history(prev, cast).orderBy("symbol", "ts")
     path = next_version_path(spark, layout.history, version)
     return path, write_layer(merged, path, date_col="ts")

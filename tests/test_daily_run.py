@@ -55,3 +55,14 @@ def test_daily_run_for_given_symbols(spark, data_root, scratch):
                                 symbols=wanted, jdbc_url=url, trees=5)
     assert jdbc.read_table(spark, url, jdbc.FORECAST_TABLE).count() == 2 * len(forecasts)
     assert again.audits["core"].rows == report.audits["core"].rows
+
+
+def test_later_run_for_other_symbols_keeps_their_stored_history(spark, data_root, scratch):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    layout = Layout(os.path.join(scratch, "run"))
+    only_a = daily_run.restrict(t.history(), ["KVR.XA"])
+    daily_run.merge_into_history(spark, layout, only_a, daily_run.restrict(t.cast(), ["KVR.XA"]))
+    path, _ = daily_run.merge_into_history(spark, layout, t.history(), t.cast())
+    got = spark.read.parquet(path)
+    want = upsert_history(t.history(), t.cast())
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
