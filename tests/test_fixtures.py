@@ -170,3 +170,31 @@ def test_timestamp_text(spark, text, expected):
 def test_number_text(spark, text, expected):
     row = landed_rows(spark, [("A", "2024-01-02", text, "1", "1", "1", "1", 1, 1, dt.datetime(2024, 1, 1))])
     assert cast_bars(row).first().open == expected
+
+
+def test_business_layer_changes_nothing_on_core(spark, sf001):
+    from barworks.plans.inputs import Tables
+
+    core = Tables(spark, sf001).core()
+    once = business_layer(core)
+    twice = business_layer(once)
+    assert core.exceptAll(once).count() == 0 and once.exceptAll(core).count() == 0
+    assert once.exceptAll(twice).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    from barworks.plans.inputs import Tables
+
+    sf = os.path.join(data_root, "sf0.001")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = Tables(spark, sf).mart().collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = spark.createDataFrame(one, Tables(spark, sf).mart().schema)
+        again = Tables(spark, sf).mart()
+        assert again.exceptAll(many).count() == 0 and many.exceptAll(again).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
