@@ -40,6 +40,7 @@ def test_mart_table_is_replaced_in_full_and_checked_first(spark, data_root, scra
 def test_forecast_table_created_once_and_appended(spark, scratch):
     url = derby(scratch)
     assert jdbc.forecast_table_init(spark, url).count() == 0
+    # A made-up forecast row.
     rows = spark.createDataFrame(
         [("A", 200.0, 0.05, 210.0, 5.0, dt.date(2024, 10, 1), dt.datetime(2024, 10, 17, 9, 0))],
         "symbol string, current_price double, predicted_return double, predicted_price double, "
@@ -91,6 +92,7 @@ def test_messages_carry_every_core_column_with_nulls(spark, data_root, scratch):
 
 
 def test_staging_skips_empty_and_keeps_null_dates(spark, scratch):
+    # Made-up bars: one with sub-millisecond digits, one without a timestamp.
     rows = spark.createDataFrame(
         [("A", dt.datetime(2024, 1, 2, 16, 0, 0, 123456), 1.0, 1.0, 1.0, 1.0, None, 5.0),
          ("A", None, 1.0, 1.0, 1.0, 1.0, None, 5.0)], schemas.BAR_HISTORY)
@@ -180,6 +182,7 @@ def test_features_with_a_missing_month(spark):
 
 
 def test_forecast_log_change_pct(spark):
+    # Made-up forecast log rows, including a zero and a missing current price.
     log = spark.createDataFrame(
         [(1, "A", 200.0, 0.05, 210.0, dt.date(2024, 10, 1), dt.datetime(2024, 10, 17, 8, 0)),
          (2, "A", 0.0, 0.05, 0.0, dt.date(2024, 10, 1), dt.datetime(2024, 10, 31, 23, 0)),
