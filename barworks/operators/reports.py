@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from barworks.functions.calendar import HOLIDAYS, is_trading_day
 from barworks.functions.parsing import CHECKED_FIELDS, parse_number_text, parse_timestamp_text
-from barworks.operators.cleaning import ARRIVAL, line_outcome
+from barworks.operators.cleaning import ARRIVAL, OUTCOMES, line_outcome
 from barworks.operators.features import is_model_row, with_lags_and_targets
 from barworks.operators.mart import monthly_aggregates
 from barworks.schemas import MART_COLUMNS
 from barworks.session import work_dir
 
 RAW_TEXT = ("symbol", "ts", "open", "high", "low", "close", "volume")
-OUTCOMES = ("bad_date", "bad_number", "negative", "accepted")
 
 
 def with_outcome(cast: DataFrame) -> DataFrame:
