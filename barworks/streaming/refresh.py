@@ -26,7 +26,7 @@ from barworks.operators.indicators import business_layer, core_layer
 from barworks.operators.mart import monthly_mart
 from barworks.operators.merge import arrivals, daily_bars_from_arrivals
 from barworks.plans.layout import Layout
-from barworks.sources.history import path_exists
+from barworks.sources.history import hadoop_fs, path_exists
 from barworks.sources.landed import cast_bars
 from barworks.streaming.batches import landed_stream, read_batches, run_available, write_batch
 
@@ -42,16 +42,39 @@ def symbol_bucket(col: str = "symbol"):
 
 
 class RefreshTables:
-    """Folders of one refresh job inside a run layout."""
+    """Folders of one refresh job inside a run layout, in its current generation.
 
-    def __init__(self, layout: Layout):
+    Batch folders accumulate in a generation until ``compact`` folds them into the next one;
+    readers and writers always use the newest complete generation.
+    """
+
+    def __init__(self, layout: Layout, spark: SparkSession | None = None):
         self.root = layout.sub("refresh")
-        self.lines = f"{self.root}/history_log"
-        self.touched = f"{self.root}/touched"
-        self.core = f"{self.root}/core_log"
-        self.business = f"{self.root}/business_log"
-        self.mart = f"{self.root}/mart_log"
         self.checkpoint = f"{self.root}/checkpoint"
+        self.generation = current_generation(spark, self.root) if spark is not None else 0
+        self.use_generation(self.generation)
+
+    def use_generation(self, generation: int) -> None:
+        self.generation = generation
+        base = f"{self.root}/gen={generation}"
+        self.lines = f"{base}/history_log"
+        self.touched = f"{base}/touched"
+        self.core = f"{base}/core_log"
+        self.business = f"{base}/business_log"
+        self.mart = f"{base}/mart_log"
+        self.ready = f"{base}/_READY"
+
+
+def current_generation(spark: SparkSession, root: str) -> int:
+    """Newest generation whose compaction finished (generation 0 needs none)."""
+    newest = 0
+    if path_exists(spark, root):
+        fs, jpath = hadoop_fs(spark, root)
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.startswith("gen=") and fs.exists(status.getPath().suffix("/_READY")):
+                newest = max(newest, int(name[4:]))
+    return newest
 
 
 def _log_lines(arrived: DataFrame, tables: RefreshTables, batch_id: int) -> bool:
@@ -88,6 +111,37 @@ def _refresh_layers(spark: SparkSession, tables: RefreshTables, batch_id: int) -
     write_batch(monthly_mart(business), tables.mart, batch_id)
 
 
+def compact(spark: SparkSession, layout: Layout) -> int:
+    """Folds every batch folder of the current generation into one folder of the next.
+
+    Lines are reduced to the last arrival per (symbol, ts), and each layer keeps only its
+    current rows, all stored under the newest batch id so later batches still supersede them.
+    Run it while the stream is stopped. The older generation is left in place for retention
+    tooling to remove; nothing reads it once the new generation is marked ready. Returns the
+    new generation number.
+    """
+    tables = RefreshTables(layout, spark)
+    touched = read_batches(spark, tables.touched, "symbol string")
+    if touched.isEmpty():
+        return tables.generation
+    last = touched.agg(F.max("batch")).first()[0]
+    lines = spark.read.option("basePath", tables.lines).parquet(f"{tables.lines}/batch=*")
+    merged = keep_last_by(lines, ["symbol", "ts"], _ORDER, [*_ORDER, *_VALUES, "bucket"])
+    views = {
+        "touched": touched.select("symbol").distinct(),
+        "core": current(spark, tables, "core", schemas.CORE_COLUMNS),
+        "business": current(spark, tables, "business", schemas.CORE_COLUMNS),
+        "mart": current(spark, tables, "mart", schemas.MART_COLUMNS),
+    }
+    target = RefreshTables(layout)
+    target.use_generation(tables.generation + 1)
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{target.lines}/batch={last}")
+    for name, df in views.items():
+        write_batch(df, getattr(target, name), last)
+    spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(target.ready)
+    return target.generation
+
+
 def current(spark: SparkSession, tables: RefreshTables, which: str, columns: list[str]) -> DataFrame:
     """Rows of each symbol from the latest batch that touched it."""
     touched = read_batches(spark, tables.touched, "symbol string")
@@ -99,9 +153,9 @@ def current(spark: SparkSession, tables: RefreshTables, which: str, columns: lis
 def incremental_refresh(spark: SparkSession, layout: Layout, base_history: DataFrame, landing_path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Runs the refresh over every file available under ``landing_path`` and returns the mart."""
-    tables = RefreshTables(layout)
+    tables = RefreshTables(layout, spark)
     no_lines = cast_bars(spark.createDataFrame([], schemas.LANDED_BARS))
-    if not path_exists(spark, f"{tables.mart}/batch={BASE_BATCH}/_SUCCESS"):
+    if tables.generation == 0 and not path_exists(spark, f"{tables.mart}/batch={BASE_BATCH}/_SUCCESS"):
         if _log_lines(arrivals(base_history, no_lines), tables, BASE_BATCH):
             _refresh_layers(spark, tables, BASE_BATCH)
 
@@ -116,4 +170,4 @@ def incremental_refresh(spark: SparkSession, layout: Layout, base_history: DataF
 
 
 def current_core(spark: SparkSession, layout: Layout) -> DataFrame:
-    return current(spark, RefreshTables(layout), "core", schemas.CORE_COLUMNS)
+    return current(spark, RefreshTables(layout, spark), "core", schemas.CORE_COLUMNS)

@@ -94,3 +94,22 @@ def test_published_messages_are_accepted_lines(spark, data_root, scratch):
         assert m.key == v["symbol"]
         seen.add((v["symbol"], v["trade_date"], v["open"], v["high"], v["low"], v["close"], v["volume"]))
     assert seen == expected
+
+
+def test_refresh_after_compaction_equals_full_rebuild(spark, data_root, scratch):
+    sf = os.path.join(data_root, "sf0.001")
+    parts = split_landing(spark, sf, os.path.join(scratch, "parts"))
+    landing = os.path.join(scratch, "landing")
+    layout = Layout(os.path.join(scratch, "run"))
+    history = Tables(spark, sf).history()
+    stage(parts[:2], landing)
+    before = refresh.incremental_refresh(spark, layout, history, landing, max_files_per_trigger=1)
+    expected_before = before.collect()
+    assert refresh.compact(spark, layout) == 1
+    after_compaction = refresh.current(spark, refresh.RefreshTables(layout, spark), "mart",
+                                       before.columns)
+    assert sorted(map(tuple, after_compaction.collect())) == sorted(map(tuple, expected_before))
+    stage(parts[2:], landing)
+    mart = refresh.incremental_refresh(spark, layout, history, landing, max_files_per_trigger=1)
+    assert mismatches(mart, duckdb_result(sf, bars_sql.MONTHLY_MART_SQL)) == []
+    assert refresh.RefreshTables(layout, spark).generation == 1
