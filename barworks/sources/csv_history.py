@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks import schemas
-from barworks.sources.history import hadoop_fs, path_exists
+from barworks.sources.history import holds_data
 
 CSV_COLUMNS = ["ts", "open", "high", "low", "close", "adj_close", "volume"]
 
@@ -40,10 +40,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     A missing or zero-byte export gives no rows; a file with its columns in another order reads
     the same.
     """
-    if not path_exists(spark, path):
-        return _empty(spark)
-    fs, jpath = hadoop_fs(spark, path)
-    if fs.getContentSummary(jpath).getLength() == 0:
+    if not holds_data(spark, path):
         return _empty(spark)
     raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
     if not set(CSV_COLUMNS) <= set(raw.columns):

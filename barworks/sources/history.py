@@ -31,12 +31,30 @@ def empty_history(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.BAR_HISTORY)
 
 
-def read_history_file(spark: SparkSession, path: str) -> DataFrame:
-    """History at ``path``. Missing or zero-byte history is empty; unreadable history raises."""
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and holds a non-empty file, looking one folder level deep only.
+
+    A recursive size summary would list every file of a large table; one listing of the top
+    level is enough to tell an empty or zero-byte location from one with data.
+    """
     if not path_exists(spark, path):
-        return empty_history(spark)
+        return False
     fs, jpath = hadoop_fs(spark, path)
-    if fs.getContentSummary(jpath).getLength() == 0:
+    status = fs.getFileStatus(jpath)
+    if status.isFile():
+        return status.getLen() > 0
+    for child in fs.listStatus(jpath):
+        name = child.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if child.isDirectory() or child.getLen() > 0:
+            return True
+    return False
+
+
+def read_history_file(spark: SparkSession, path: str) -> DataFrame:
+    """History at ``path``. Missing or zero-byte history is empty; unreadable history raises."""
+    if not holds_data(spark, path):
         return empty_history(spark)
     try:
         df = spark.read.parquet(path)
