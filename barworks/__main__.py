@@ -20,8 +20,10 @@ def is_job(value, module) -> bool:
     """A public function of the module taking (spark, tables_dir, ...)."""
     if not callable(value) or getattr(value, "__module__", "") != module.__name__:
         return False
-    params = list(inspect.signature(value).parameters)
-    return params[:2] == ["spark", "tables_dir"]
+    params = list(inspect.signature(value).parameters.values())
+    names = [p.name for p in params[:2]]
+    rest_optional = all(p.default is not inspect.Parameter.empty or p.kind is p.VAR_KEYWORD for p in params[2:])
+    return names == ["spark", "tables_dir"] and rest_optional
 
 
 def find_job(name: str):
