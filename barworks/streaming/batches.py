@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barworks.sources.history import path_exists
+from barworks.sources.history import hadoop_fs, path_exists
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -51,3 +51,20 @@ def table_glob(tables_dir: str, name: str) -> str:
     glob match ``<name>.parquet`` whether it is a single file or a folder of files.
     """
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def current_generation(spark: SparkSession, root: str) -> int:
+    """Newest generation whose compaction finished (generation 0 needs none)."""
+    newest = 0
+    if path_exists(spark, root):
+        fs, jpath = hadoop_fs(spark, root)
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.startswith("gen=") and fs.exists(status.getPath().suffix("/_READY")):
+                newest = max(newest, int(name[4:]))
+    return newest
+
+
+def mark_ready(spark: SparkSession, marker: str) -> None:
+    """Marks a compacted generation complete; readers switch to it only after this."""
+    spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(marker)

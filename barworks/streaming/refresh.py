@@ -26,9 +26,16 @@ from barworks.operators.indicators import business_layer, core_layer
 from barworks.operators.mart import monthly_mart
 from barworks.operators.merge import arrivals, daily_bars_from_arrivals
 from barworks.plans.layout import Layout
-from barworks.sources.history import hadoop_fs, path_exists
+from barworks.sources.history import path_exists
 from barworks.sources.landed import cast_bars
-from barworks.streaming.batches import landed_stream, read_batches, run_available, write_batch
+from barworks.streaming.batches import (
+    current_generation,
+    landed_stream,
+    mark_ready,
+    read_batches,
+    run_available,
+    write_batch,
+)
 
 BASE_BATCH = -1
 #: Number of symbol buckets in the line log; a batch reads only the buckets it touches.
@@ -65,18 +72,6 @@ class RefreshTables:
         self.ready = f"{base}/_READY"
 
 
-def current_generation(spark: SparkSession, root: str) -> int:
-    """Newest generation whose compaction finished (generation 0 needs none)."""
-    newest = 0
-    if path_exists(spark, root):
-        fs, jpath = hadoop_fs(spark, root)
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if name.startswith("gen=") and fs.exists(status.getPath().suffix("/_READY")):
-                newest = max(newest, int(name[4:]))
-    return newest
-
-
 def _log_lines(arrived: DataFrame, tables: RefreshTables, batch_id: int) -> bool:
     """Appends the batch's last arrival per (symbol, ts) to the line log, split by bucket.
 
@@ -138,7 +133,7 @@ def compact(spark: SparkSession, layout: Layout) -> int:
     merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{target.lines}/batch={last}")
     for name, df in views.items():
         write_batch(df, getattr(target, name), last)
-    spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(target.ready)
+    mark_ready(spark, target.ready)
     return target.generation
 
 

@@ -113,3 +113,21 @@ def test_refresh_after_compaction_equals_full_rebuild(spark, data_root, scratch)
     mart = refresh.incremental_refresh(spark, layout, history, landing, max_files_per_trigger=1)
     assert mismatches(mart, duckdb_result(sf, bars_sql.MONTHLY_MART_SQL)) == []
     assert refresh.RefreshTables(layout, spark).generation == 1
+
+
+def test_topic_stream_after_compaction(spark, data_root, scratch):
+    sf = os.path.join(data_root, "sf0.001")
+    topic = spark.read.parquet(os.path.join(sf, "bar_topic.parquet"))
+    parts = []
+    for i, cond in enumerate([F.col("partition") < 6, F.col("partition") >= 6]):
+        path = os.path.join(scratch, "parts", f"part{i}")
+        topic.where(cond).coalesce(1).write.parquet(path)
+        parts.append(path)
+    landing = os.path.join(scratch, "topic")
+    layout = Layout(os.path.join(scratch, "run"))
+    stage(parts[:1], landing)
+    topic_bars.stream_topic_bars(spark, layout, landing)
+    assert topic_bars.compact(spark, layout) == 1
+    stage(parts[1:], landing)
+    got = topic_bars.stream_topic_bars(spark, layout, landing)
+    assert mismatches(got, duckdb_result(sf, streams_sql.STREAM_TOPIC_BARS_SQL)) == []
