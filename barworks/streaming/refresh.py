@@ -39,7 +39,7 @@ from barworks.streaming.batches import (
 
 BASE_BATCH = -1
 #: Number of symbol buckets in the line log; a batch reads only the buckets it touches.
-BUCKETS = 64
+BUCKETS = 16
 _ORDER = ["_side", *ARRIVAL]
 _VALUES = schemas.HISTORY_COLUMNS[2:]
 
