@@ -13,7 +13,9 @@ from barworks.llm.mixing import mix_sources
 from barworks.llm.pieces import encode_pieces
 from barworks.llm.pii import find_personal_data, fit_personal_data
 from barworks.llm.quality import judge_quality
+from barworks.llm.recompression import remove_repeated_passages
 from barworks.llm.simhash import near_duplicates
+from barworks.llm.suffix_dedup import remove_repeated_bytes
 from barworks.llm.topk import exact_top_k
 from barworks.llm.toxicity import ChainModel, fit_chain, score_toxicity
 from barworks.session import table_path
@@ -81,3 +83,18 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", *(count(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")),
         F.sha2(text("base_spans"), 256).alias("base_sha256"), text("all_spans").alias("spans"),
     )
+
+
+def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that stand elsewhere too."""
+    cut = remove_repeated_passages(documents(spark, tables).select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def without_earlier_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    cut = remove_repeated_bytes(documents(spark, tables).select("doc_id", "text"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
