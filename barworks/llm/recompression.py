@@ -29,6 +29,7 @@ HASHED_BYTES = 1 << 20
 _VALUES = np.random.default_rng(35).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _PAIR, _RUN = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+_S58, _S6 = np.uint64(58), np.uint64(6)
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 
 
@@ -122,11 +123,13 @@ class WordWindows:
             open_ = np.flatnonzero(place < 0)
             if not len(open_):
                 break
-            # Symbols decided inside a window lie side by side; the smallest name is its anchor.
+            # Symbols decided inside a window lie side by side. Its anchor is the one that stands for
+            # most words, as such symbols are rare, and of equal sizes the one with the smallest hash.
             first = np.searchsorted(level.low, starts[open_], side="left")
             last = np.searchsorted(level.high, starts[open_] + self.length, side="right")
             count = last - first
-            least = (mix(level.name) & _HIGH) | np.arange(len(level.name), dtype=np.uint64)
+            short = np.uint64(63) - np.minimum(level.end - level.start, 63).astype(np.uint64)
+            least = (short << _S58) | (mix(level.name) >> _S6 & _HIGH) | np.arange(len(level.name), dtype=np.uint64)
             span = 1
             while len(least) and span <= self.length:
                 some = (count >= span) & (count < 2 * span)

@@ -181,20 +181,21 @@ def similar_fingerprints(codes: DataFrame, most: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, text: str = "text",
                     doc_id: str = "doc_id") -> DataFrame:
-    """All rows of ``docs`` without the text, with ``fingerprint`` (16 hex digits) and ``component_id``.
+    """All rows of ``docs`` without the text, with ``fingerprint``, ``component_id`` and ``component``.
 
-    ``component_id`` is the smallest document id reachable over links of at most ``max_bits``
-    (0 to 3) differing bits. Null and wordless texts share fingerprint zero and link like any
+    ``fingerprint`` has 16 hex digits. ``component_id`` is the smallest document id reachable over
+    links of at most ``max_bits`` (0 to 3) differing bits. ``component`` is a number of the group's
+    own, which tells groups apart even if they share an id. Null and wordless texts share fingerprint zero and link like any
     other. Repeated rows stay repeated. A null id never names a group unless all ids of the group
-    are null. An empty table gives an empty result. Columns named like the two results are replaced.
+    are null. An empty table gives an empty result. Columns named like the results are replaced.
     """
     if not 0 <= max_bits < BLOCKS:
         raise ValueError(f"max_bits must be between 0 and {BLOCKS - 1}")
-    rows = docs.drop("fingerprint", "component_id").withColumn("_text", text_bytes(text)).drop(text)
+    rows = docs.drop("fingerprint", "component_id", "component").withColumn("_text", text_bytes(text)).drop(text)
     prints = written(rows.mapInArrow(partial(_fingerprints, shingle=shingle), schema_with(rows, ("_text",), "_fp long")))
     least = prints.groupBy(F.col("_fp").alias("fp")).agg(F.min(doc_id).alias("least"))
     roots = components(similar_fingerprints(least.select("fp"), max_bits))
     placed = least.join(roots, least.fp == roots.node, "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
     groups = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = placed.join(groups, "root").select(F.col("fp").alias("_fp"), "component_id")
+    named = placed.join(groups, "root").select(F.col("fp").alias("_fp"), "component_id", F.col("root").alias("component"))
     return prints.join(named, "_fp").withColumn("fingerprint", F.lower(F.lpad(F.hex("_fp"), 16, "0"))).drop("_fp")
