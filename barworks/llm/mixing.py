@@ -105,8 +105,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     """
     own = ("size", "source_size", "target", "copies", "taken")
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORDS)), F.lit(0)).cast("long")
-    sized = written(docs.drop(*own).withColumn("size", size).drop(text)
-                    .withColumn("_source", F.coalesce(F.concat(F.lit("s"), F.col(source)), F.lit("t"))))
+    # The documents' own columns travel in a struct, where their names can't clash.
+    sized = written(docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (text, *own))).alias("_doc"), size.alias("size"),
+        F.coalesce(F.concat(F.lit("s"), F.col(source)), F.lit("t")).alias("_source")))
+    own_id = F.col("_doc")[doc_id]
     lengths = sized.groupBy("_source", "size").agg(F.count("*").alias("n"))
     found = lengths.groupBy("_source").agg(F.sum(F.col("size") * F.col("n"))).orderBy("_source").collect()
     sources = [Source(name, words, weights[i % len(weights)]) for i, (name, words) in enumerate(found)]
@@ -116,7 +119,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     plan = written(lengths.join(table, "_source").groupBy("_source").applyInPandas(
         _plan(seed), "_source string, size long, n long, source_size long, target double, passes long, extra long"))
 
-    planned = sized.join(plan, ["_source", "size"]).withColumn("_draw", F.xxhash64(F.lit(seed), F.col(doc_id)))
+    planned = sized.join(plan, ["_source", "size"]).withColumn("_draw", F.xxhash64(F.lit(seed), own_id))
     # Documents are ranked by their draw. Large groups are cut by ranges of the draw, and each
     # range starts where the ones before it end, so no task ranks a whole hot group.
     cuts = F.ceil(F.col("n") / RANKED_ROWS)
@@ -128,11 +131,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     before = F.sum("_in_part").over(Window.partitionBy(*key).orderBy("_part")) - F.col("_in_part")
     ranked = (
         some.join(counts.withColumn("_before", before).drop("_in_part"), [*key, "_part"])
-        .withColumn("_rank", F.col("_before") + F.row_number().over(Window.partitionBy(*key, "_part").orderBy("_draw", doc_id)))
+        .withColumn("_rank", F.col("_before") + F.row_number().over(Window.partitionBy(*key, "_part").orderBy("_draw", own_id)))
     )
     copies = F.col("passes") + (F.col("_rank") <= F.col("extra")).cast("long")
     rest = partial_.where("_part is null").withColumn("copies", F.col("passes") + (F.col("extra") > 0).cast("long"))
-    columns = [c for c in sized.columns if c not in ("_source", "size")]
-    results = ["size", "source_size", "target", "copies"]
-    both = ranked.withColumn("copies", copies).select(*columns, *results).union(rest.select(*columns, *results))
+    results = ["_doc.*", "size", "source_size", "target", "copies"]
+    both = ranked.withColumn("copies", copies).select(results).union(rest.select(results))
     return both.withColumn("taken", F.col("copies") * F.col("size"))
