@@ -47,7 +47,7 @@ def test_mix(spark, monkeypatch):
     targets = share_targets(sources, 1.5 * sum(sizes.values()), 2)
     for s in named:
         own = [r for r in got if r.source == s]
-        assert {(r.source_size, r.target) for r in own} == {(sizes[s], pytest.approx(targets[s]))}
+        assert {r.source_size for r in own} == {sizes[s]} and own[0].target == pytest.approx(targets[s])
         assert all(r.taken in (0, r["size"], 2 * r["size"]) for r in own)
         if s is not None:
             assert abs(sum(r.taken for r in own) - targets[s]) <= 1
