@@ -9,7 +9,7 @@ map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks import schemas
@@ -38,19 +38,37 @@ def validate_daily(daily: DataFrame) -> DataFrame:
     return daily.where(F.col("trade_date").isNotNull() & is_valid_bar())
 
 
-def add_indicators(bars: DataFrame, length: int = DEFAULT_LENGTH, width: float = DEFAULT_WIDTH) -> DataFrame:
+_BAR = ["symbol", "trade_date", "open", "high", "low", "close", "adj_close", "volume"]
+
+
+def add_indicators(bars: DataFrame, length: int = DEFAULT_LENGTH, width: float = DEFAULT_WIDTH,
+                   earlier: DataFrame | None = None) -> DataFrame:
     """Adds the derived columns to one-bar-per-date rows and returns the core column order.
 
     Frames count bars, not days, with no warm-up: the first ``length - 1`` bars of a symbol use
-    shorter frames.
+    shorter frames. If ``bars`` continue known core rows, ``earlier`` holds each symbol's last
+    ``length - 1`` of those; they give the frames and the running log return to go on from, and
+    aren't returned.
     """
+    if earlier is None:
+        return _with_indicators(bars, length, width, F.col("log_return"))
+    own = bars.select(*_BAR, F.lit(False).alias("_earlier"), F.lit(None).cast("double").alias("_carried"))
+    both = own.unionByName(earlier.select(*_BAR, F.lit(True).alias("_earlier"), F.col("cum_log_return").alias("_carried")))
+    last = ~F.lead("_earlier", 1, False).over(Window.partitionBy("symbol").orderBy("trade_date"))
+    both = both.withColumn("_carried", F.when(last, F.col("_carried")))
+    term = F.when(F.col("_earlier"), F.col("_carried")).otherwise(F.col("log_return"))
+    return _with_indicators(both, length, width, term, ("_earlier",)).where("not _earlier").drop("_earlier")
+
+
+def _with_indicators(bars: DataFrame, length: int, width: float, term: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The derived columns, with ``term`` as what each bar adds to the running log return."""
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
     rolling = by_date.rowsBetween(-(length - 1), Window.currentRow)
     running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     price = F.col("adj_close")
 
     step1 = bars.select(
-        *[c for c in ("symbol", "trade_date", "open", "high", "low", "close", "adj_close", "volume")],
+        *_BAR, *[c for c in bars.columns if c.startswith("_")],
         F.lag(price).over(by_date).alias("prev_close"),
         F.try_divide(
             F.sum(price * F.col("volume")).over(rolling), F.sum("volume").over(rolling)
@@ -71,10 +89,10 @@ def add_indicators(bars: DataFrame, length: int = DEFAULT_LENGTH, width: float =
     step3 = step2.select(
         "*",
         ind.gap_percent(F.col("gap"), prev).alias("gap_pct"),
-        F.sum("log_return").over(running).alias("cum_log_return"),
+        F.sum(term).over(running).alias("cum_log_return"),
     )
     out = step3.withColumn("cum_return", ind.cumulative_return(F.col("cum_log_return")))
-    return out.select(*schemas.CORE_COLUMNS)
+    return out.select(*schemas.CORE_COLUMNS, *keep)
 
 
 def core_layer(daily: DataFrame, length: int = DEFAULT_LENGTH, width: float = DEFAULT_WIDTH) -> DataFrame:
@@ -94,7 +112,4 @@ def complete_bars(core: DataFrame) -> DataFrame:
 
 def business_layer(core: DataFrame, length: int = DEFAULT_LENGTH, width: float = DEFAULT_WIDTH) -> DataFrame:
     """Gated core bars with every derived column recomputed; equal to core on core's output."""
-    base = complete_bars(core).select(
-        "symbol", "trade_date", "open", "high", "low", "close", "adj_close", "volume"
-    )
-    return add_indicators(base, length, width)
+    return add_indicators(complete_bars(core).select(*_BAR), length, width)

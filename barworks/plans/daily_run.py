@@ -80,12 +80,15 @@ def build_mart(spark: SparkSession, business_path: str, mart_path: str) -> Layer
 
 
 def build_layers(spark: SparkSession, layout: Layout, base_history: DataFrame, cast: DataFrame,
-                 report: RunReport | None = None) -> RunReport:
-    """History, staging, core, business and mart, each written and checked in turn."""
-    report = report or RunReport()
+                 symbols=None) -> RunReport:
+    """History, staging, core, business and mart, each written and checked in turn.
+
+    The stored history keeps every symbol; the layers after it hold the given ones (default all).
+    """
+    report = RunReport()
     path, audit = merge_into_history(spark, layout, base_history, cast)
     report.history_path, report.audits["history"] = path, audit
-    merged = read_layer(spark, path, "history")
+    merged = restrict(read_layer(spark, path, "history"), symbols)
     staged = staging_sink(merged, layout.staging)
     if staged is None:
         raise ValueError("history is empty: no bars to stage")
@@ -129,9 +132,9 @@ def run_daily(spark: SparkSession, layout: Layout, base_history: DataFrame, land
               forecast_table: str = jdbc.FORECAST_TABLE, mart_table: str = jdbc.MART_TABLE,
               **model_params) -> RunReport:
     """One daily run over the given symbols (default all). Raises on any empty or failed stage."""
-    url = jdbc_url or layout.jdbc_url
+    url = jdbc_url or layout.jdbc_url(spark)
     jdbc.forecast_table_init(spark, url, forecast_table)
-    report = build_layers(spark, layout, restrict(base_history, symbols), restrict(landed_cast, symbols))
+    report = build_layers(spark, layout, base_history, restrict(landed_cast, symbols), symbols)
     mart = read_layer(spark, layout.mart, "monthly mart")
     jdbc.mart_jdbc_replace(mart, url, mart_table)
     model, report.metrics = train_and_save(mart, layout.model, **model_params)

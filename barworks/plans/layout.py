@@ -7,28 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from barworks.session import work_dir
-from barworks.sources.history import hadoop_fs, path_exists
-
-
-def inputs_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Short hash of the input tables' locations, sizes and modification times.
-
-    Layers written from the same inputs land in the same folder, so a later job (scoring, a
-    rerun) finds the model and layers that belong to exactly those inputs. Only the top-level
-    entry of each table is inspected (one metadata call per table), never a recursive listing,
-    so the cost does not grow with the number of files.
-    """
-    h = hashlib.sha1()
-    for p in paths:
-        h.update(p.encode())
-        if not path_exists(spark, p):
-            h.update(b"-")
-            continue
-        fs, jpath = hadoop_fs(spark, p)
-        st = fs.getFileStatus(jpath)
-        h.update(f"{st.getLen()}:{st.getModificationTime()}".encode())
-    return h.hexdigest()[:16]
+from barworks.session import in_one_process, work_dir
 
 
 @dataclass(frozen=True)
@@ -69,9 +48,13 @@ class Layout:
     def checkpoints(self) -> str:
         return f"{self.root}/checkpoints"
 
-    @property
-    def jdbc_url(self) -> str:
-        """An embedded Derby database inside the run folder (reachable by this process only)."""
+    def jdbc_url(self, spark: SparkSession) -> str:
+        """An embedded Derby database inside the run folder, which only this process sees.
+
+        On a cluster each executor would open a database of its own, so a URL must be given there.
+        """
+        if not in_one_process(spark):
+            raise ValueError("give the URL of a database that all executors reach")
         path = self.root[len("file:"):] if self.root.startswith("file:") else self.root
         return f"jdbc:derby:{path}/db;create=true"
 
@@ -80,6 +63,10 @@ class Layout:
 
 
 def layout_for(spark: SparkSession, tables_dir: str, names: list[str]) -> Layout:
-    """The run folder for the given input tables of ``tables_dir``."""
-    paths = [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names]
-    return Layout(f"{work_dir(spark)}/runs/{inputs_fingerprint(spark, paths)}")
+    """The run folder for the given input tables of ``tables_dir``.
+
+    It depends on the tables' location only, so a stream finds its checkpoint, a merge its stored
+    history and a scoring run its model again after new files have landed.
+    """
+    key = "\n".join([tables_dir.rstrip("/"), *sorted(names)])
+    return Layout(f"{work_dir(spark)}/runs/{hashlib.sha1(key.encode()).hexdigest()[:16]}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -32,11 +33,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
 
 
+def in_one_process(spark: SparkSession) -> bool:
+    """Whether driver and tasks share one process, and so its local files and databases."""
+    return re.match(r"local(\[|$)", spark.sparkContext.master) is not None
+
+
 def work_dir(spark: SparkSession) -> str:
-    """Folder for written layers, models and checkpoints.
+    """Folder for written layers, models and checkpoints, the same in every session.
 
     Order of preference: the ``spark.barworks.workDir`` setting, then a ``barworks`` folder
-    inside the session's checkpoint directory (``spark.checkpoint.dir``, shared by the
+    inside the configured checkpoint directory (``spark.checkpoint.dir``, shared by the
     cluster). Only a local-mode session without either gets a fresh temporary folder, which
     also becomes its checkpoint directory; a cluster session without one is an error,
     because a machine-local folder is not visible to every executor.
@@ -47,8 +53,9 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     checkpoint = sc.getCheckpointDir()
     if checkpoint:
-        return checkpoint.rstrip("/") + "/barworks"
-    if not sc.master.startswith("local"):
+        # Spark adds a random folder of the session's own to the configured one.
+        return checkpoint.rstrip("/").rpartition("/")[0] + "/barworks"
+    if not in_one_process(spark):
         raise RuntimeError(
             "Set spark.checkpoint.dir (or spark.barworks.workDir) to a folder shared by the cluster"
         )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +37,36 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.BAR_HISTORY)
 
 
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """(header, file) of each file. No value of a history line is a column's name."""
+    lines = spark.read.text(path).select(F.col("value").alias("header"), F.col("_metadata.file_path").alias("file"))
+    return lines.where(F.arrays_overlap(F.split("header", ","), F.array(*map(F.lit, CSV_COLUMNS)))).distinct()
+
+
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads an export back, binding columns by their header names, typed as the history.
 
-    A missing or zero-byte export gives no rows; a file with its columns in another order reads
-    the same.
+    A missing or zero-byte export gives no rows. Files may differ in the order of their columns:
+    each order is a scan of its own. A file that lacks a column is an error that names it.
     """
     if not holds_data(spark, path):
         return _empty(spark)
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    if not set(CSV_COLUMNS) <= set(raw.columns):
-        return _empty(spark)
-    return raw.select(
-        F.col("symbol").cast("string").alias("symbol"),
-        F.to_timestamp_ntz(F.col("ts"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
-        *[F.col(c).try_cast("double").alias(c) for c in CSV_COLUMNS[1:]],
-    )
+    found = _headers(spark, path)
+    orders = [r.header for r in found.select("header").distinct().orderBy("header").collect()]
+    parts = []
+    for header in orders:
+        columns = header.split(",")
+        missing = [c for c in CSV_COLUMNS if c not in columns]
+        if missing:
+            raise ValueError(f"history export at {path} lacks the columns {', '.join(missing)}")
+        files = [path]
+        if len(orders) > 1:
+            files = [unquote(r.file) for r in found.where(F.col("header") == header).collect()]
+        # Declared as text, a symbol such as 0700 keeps its zeros.
+        schema = ", ".join(f"`{c}` string" for c in [*columns, "symbol"])
+        parts.append(spark.read.schema(schema).option("header", "true").option("basePath", path).csv(files).select(
+            "symbol",
+            F.to_timestamp_ntz(F.col("ts"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
+            *[F.col(c).try_cast("double").alias(c) for c in CSV_COLUMNS[1:]],
+        ))
+    return reduce(DataFrame.unionByName, parts) if parts else _empty(spark)

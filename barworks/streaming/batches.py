@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from barworks.sources.history import hadoop_fs, path_exists
 
@@ -21,6 +21,36 @@ def read_batches(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(f"{root}/batch=*")
 
 
+def _month() -> Column:
+    return F.trunc("landing_day", "month")
+
+
+def write_by_month(df: DataFrame, root: str, batch_id: int | None = None) -> None:
+    """Stores rows by the month of their ``landing_day``, replacing what the months held.
+
+    With ``batch_id``, only the rows of the same micro-batch are replaced, as when it is replayed.
+    """
+    parts = {"landing_month": _month()} | ({} if batch_id is None else {"batch": F.lit(batch_id)})
+    (
+        df.withColumns(parts).repartition("landing_month").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(root)
+    )
+
+
+def read_by_month(spark: SparkSession, root: str, schema_ddl: str, like: DataFrame | None = None) -> DataFrame:
+    """Rows that ``write_by_month`` stored; with ``like``, only those of the months that it holds."""
+    schema = f"{schema_ddl}, landing_month date"
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(root)
+    if like is None:
+        return rows
+    # The list grows with the calendar only.
+    months = [r[0] for r in like.select(_month()).distinct().collect()]
+    among = F.col("landing_month").isin([m for m in months if m is not None])
+    return rows.where(among | F.col("landing_month").isNull() if None in months else among)
+
+
 def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
                   name: str | None = None) -> None:
     """Processes every file available now in micro-batches, then stops.

@@ -10,9 +10,16 @@ from barworks.operators.cleaning import line_outcome
 from barworks.plans.layout import Layout
 from barworks.sinks.messages import json_value, publish
 from barworks.sources.landed import cast_bars
-from barworks.streaming.batches import landed_stream, read_batches, run_available, write_batch
-
-_COUNT_DDL = "landing_day date, batch_id bigint, symbol string, lines bigint, rejected bigint"
+from barworks.streaming.batches import (
+    landed_stream,
+    read_batches,
+    read_by_month,
+    run_available,
+    write_batch,
+    write_by_month,
+)
+
+_COUNT_DDL = "landing_day date, batch_id bigint, symbol string, lines bigint, rejected bigint, batch int"
 _LATEST_DDL = ("symbol string, ts timestamp_ntz, landed_at timestamp_ntz, batch_id bigint, "
                "line_no bigint, close double, volume double")
 
@@ -30,9 +37,9 @@ def stream_landing_monitor(spark: SparkSession, layout: Layout, landing_path: st
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per landing day: files, lines, rejected lines and distinct symbols, kept current.
 
-    Each batch stores partial counts per (day, file, symbol); distinct files and symbols are
-    counted when the monitor table is rebuilt from them after the batch, so a file seen in any
-    batch counts once and repeated lines count every time.
+    Each batch stores partial counts per (day, file, symbol) by landing month. After it,
+    only the months that it holds are summed up again in the monitor table. A file seen in several
+    batches counts once, and repeated lines count every time.
     """
     root = layout.sub("landing_monitor")
     counts_root, table = f"{root}/counts", f"{root}/table"
@@ -43,12 +50,17 @@ def stream_landing_monitor(spark: SparkSession, layout: Layout, landing_path: st
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.col("outcome") != "accepted").cast("bigint").alias("rejected"),
         )
-        write_batch(counts, counts_root, batch_id)
-        _summarise_counts(read_batches(spark, counts_root, _COUNT_DDL)).write.mode("overwrite").parquet(table)
+        counts = counts.persist()
+        try:
+            write_by_month(counts, counts_root, batch_id)
+            write_by_month(_summarise_counts(read_by_month(spark, counts_root, _COUNT_DDL, like=counts)), table)
+        finally:
+            counts.unpersist()
 
     run_available(landed_stream(spark, landing_path, schemas.LANDED_BARS, max_files_per_trigger),
                   f"{root}/checkpoint", handle)
-    return _summarise_counts(read_batches(spark, counts_root, _COUNT_DDL))
+    ddl = "landing_day date, files bigint, lines bigint, rejected bigint, symbols bigint"
+    return read_by_month(spark, table, ddl).drop("landing_month")
 
 
 def _accepted(batch: DataFrame) -> DataFrame:
@@ -92,31 +104,32 @@ def bar_messages(accepted: DataFrame) -> DataFrame:
 
 
 def stream_publish_bars(spark: SparkSession, layout: Layout, landing_path: str, topic: str = "daily-bars",
-                        servers: str | None = None, max_files_per_trigger: int | None = None,
-                        dedup_delay: str = "7 days") -> DataFrame:
-    """Forwards every accepted landed line once as a keyed JSON message.
+                        servers: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Forwards every accepted landed line once as a keyed JSON message, however late it lands.
 
-    Copies of a line share (batch_id, line_no) and landing time, so they are dropped within a
-    watermark on ``landed_at``, which keeps the deduplication state bounded. Without ``servers``
-    the messages go to JSON files in the run folder; the result is the set of messages sent.
+    Copies of a line share (batch_id, line_no) and landing time. The keys sent so far are stored
+    by landing month, and a batch is compared with those of its own months only. They are stored after
+    the messages are sent, so a stopped batch is sent again rather than lost. Messages
+    are also kept in the run folder, and sent to a topic if ``servers`` is given; the result is the set of messages sent.
     """
     root = layout.sub("publish_bars")
-    stream = landed_stream(spark, landing_path, schemas.LANDED_BARS, max_files_per_trigger)
-    lines = (
-        _accepted(stream)
-        .withColumn("_landed", F.col("landed_at").cast("timestamp"))
-        .withWatermark("_landed", dedup_delay)
-        .dropDuplicatesWithinWatermark(["batch_id", "line_no"])
-    )
-    messages = bar_messages(lines)
+    keys = f"{root}/keys"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if servers:
-            publish(batch, topic, servers)
-        else:
-            write_batch(batch, f"{root}/sent", batch_id)
-
-    run_available(messages, f"{root}/checkpoint", handle)
-    if servers:
-        return messages.sparkSession.createDataFrame([], "key string, value string")
+        lines = _accepted(batch).withColumn("landing_day", F.to_date("landed_at"))
+        lines = lines.dropDuplicates(["batch_id", "line_no"]).persist()
+        try:
+            sent = read_by_month(spark, keys, "batch_id bigint, line_no bigint, batch int", like=lines)
+            sent = sent.where(F.col("batch") < batch_id).select("batch_id", "line_no")
+            same = lines["batch_id"].eqNullSafe(sent["batch_id"]) & lines["line_no"].eqNullSafe(sent["line_no"])
+            messages = bar_messages(lines.join(sent, same, "left_anti"))
+            write_batch(messages, f"{root}/sent", batch_id)
+            if servers:
+                publish(spark.read.parquet(f"{root}/sent/batch={batch_id}"), topic, servers)
+            write_by_month(lines.select("landing_day", "batch_id", "line_no"), keys, batch_id)
+        finally:
+            lines.unpersist()
+
+    run_available(landed_stream(spark, landing_path, schemas.LANDED_BARS, max_files_per_trigger),
+                  f"{root}/checkpoint", handle)
     return read_batches(spark, f"{root}/sent", "key string, value string").select("key", "value").distinct()

@@ -5,24 +5,31 @@ stored history (batch -1); then every micro-batch
 
 1. reduces its typed lines to the last arrival per (symbol, ts) and appends them to the log as
    the batch's own folder, split by bucket;
-2. reads back only the buckets its symbols fall in (partition pruning keeps the rest of the
-   log unread), keeps the lines of those symbols, and recomputes core, business and the monthly
-   mart for them from their whole history, storing the rows under the batch id.
-
-A symbol's current rows are the ones written by the latest batch that touched it. A correction
-of any age is applied because a touched symbol is recomputed in full; the result does not
-depend on how files were grouped into batches, since every logged line keeps its arrival order,
-and a replayed batch rewrites its own folders with the same rows.
+2. finds each symbol's earliest changed date and recomputes core, business and the monthly mart
+   from there on. The 19 bars before that date and their running log return are read from the
+   stored core layer, so a day's files cost a day's work, not a rebuild;
+3. records the symbols and dates last. Until then readers see the state before the batch.
+
+A layer's row is current until a later batch recomputes its symbol from its date or an earlier
+one. A correction of any age is applied in the same way. The result does not depend on how files
+were grouped into batches, since every logged line keeps its arrival order, and a replayed batch
+rewrites its own folders with the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks import schemas
 from barworks.operators.cleaning import ARRIVAL, keep_last_by
-from barworks.operators.indicators import business_layer, core_layer
+from barworks.operators.indicators import (
+    DEFAULT_LENGTH,
+    add_indicators,
+    complete_bars,
+    typed_daily_bars,
+    validate_daily,
+)
 from barworks.operators.mart import monthly_mart
 from barworks.operators.merge import arrivals, daily_bars_from_arrivals
 from barworks.plans.layout import Layout
@@ -81,29 +88,79 @@ def _log_lines(arrived: DataFrame, tables: RefreshTables, batch_id: int) -> bool
     if reduced.isEmpty():
         return False
     (
+        # In time order, so that readers of recent days skip the rest of a file.
         reduced.select("symbol", "ts", *_ORDER, *_VALUES, symbol_bucket())
+        .repartition("bucket").sortWithinPartitions("bucket", "ts")
         .write.mode("overwrite").partitionBy("bucket").parquet(f"{tables.lines}/batch={batch_id}")
     )
     return True
 
 
+def _changed(lines: DataFrame) -> DataFrame:
+    """Each symbol's earliest date among logged lines."""
+    return lines.groupBy("symbol", "bucket").agg(F.min(F.to_date("ts")).alias("from_date"))
+
+
 def _refresh_layers(spark: SparkSession, tables: RefreshTables, batch_id: int) -> None:
-    """Recomputes every layer for the symbols the batch logged and stores them under its id."""
-    logged = spark.read.parquet(f"{tables.lines}/batch={batch_id}")
-    touched = logged.select("symbol", "bucket").distinct()
-    # The bucket ids are bounded by BUCKETS, so the list is small whatever the batch size.
-    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-    history = (
-        spark.read.option("basePath", tables.lines).parquet(f"{tables.lines}/batch=*")
-        .where(F.col("bucket").isin(buckets))
-        .join(touched, ["symbol", "bucket"], "left_semi")
-    )
-    core = core_layer(daily_bars_from_arrivals(history))
-    business = business_layer(core)
-    write_batch(touched.select("symbol"), tables.touched, batch_id)
-    write_batch(core, tables.core, batch_id)
-    write_batch(business, tables.business, batch_id)
-    write_batch(monthly_mart(business), tables.mart, batch_id)
+    """Recomputes every layer from the dates on that the batch changed, and stores it under its id.
+
+    The first batch builds the layers of all symbols, so those of the stored history aren't built
+    once alone and then again.
+    """
+    log = spark.read.option("basePath", tables.lines).parquet(f"{tables.lines}/batch=*").where(F.col("batch") <= batch_id)
+    first = _touched(spark, tables, batch_id).isEmpty()
+    changed = _changed(log if first else log.where(F.col("batch") == batch_id)).persist()
+    try:
+        # The bucket ids are bounded by BUCKETS, so the list is small whatever the batch size.
+        start, buckets = changed.agg(F.min("from_date"), F.collect_set("bucket")).first()
+        lines = (
+            log.where(F.col("bucket").isin(buckets) & (F.col("ts") >= F.lit(start).cast("timestamp_ntz")))
+            .join(changed, ["symbol", "bucket"]).where(F.to_date("ts") >= F.col("from_date"))
+        )
+        bars = validate_daily(typed_daily_bars(daily_bars_from_arrivals(lines)))
+        spans = changed.select("symbol", "from_date")
+        if first:
+            write_batch(add_indicators(bars), tables.core, batch_id)
+        else:
+            newest = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+            before = _view(spark, tables, "core", schemas.CORE_COLUMNS, batch_id).join(spans, "symbol")
+            known = before.where(F.col("trade_date") < F.col("from_date")).withColumn("_age", F.row_number().over(newest))
+            write_batch(add_indicators(bars, earlier=known.where(F.col("_age") < DEFAULT_LENGTH)), tables.core, batch_id)
+        # Core bars are complete already, and their indicators are those of the business layer.
+        write_batch(complete_bars(_stored(spark, tables.core, batch_id)), tables.business, batch_id)
+        business = _stored(spark, tables.business, batch_id)
+        if not first:
+            # The month of the first changed date also holds earlier bars.
+            older = _view(spark, tables, "business", schemas.CORE_COLUMNS, batch_id).join(spans, "symbol").where(
+                (F.col("trade_date") < F.col("from_date")) & (F.col("trade_date") >= F.trunc("from_date", "month")))
+            business = business.unionByName(older.select(*business.columns))
+        write_batch(monthly_mart(business), tables.mart, batch_id)
+        write_batch(spans, tables.touched, batch_id)
+    finally:
+        changed.unpersist()
+
+
+def _stored(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(f"{root}/batch={batch_id}")
+
+
+def _touched(spark: SparkSession, tables: RefreshTables, before: int | None = None) -> DataFrame:
+    """Symbols and first recomputed dates of each finished batch (of those before ``before``)."""
+    touched = read_batches(spark, tables.touched, "symbol string, from_date date")
+    return touched if before is None else touched.where(F.col("batch") < before)
+
+
+def _view(spark: SparkSession, tables: RefreshTables, which: str, columns: list[str],
+          before: int | None = None) -> DataFrame:
+    """A layer's current rows, or those that were current before a batch."""
+    later = Window.partitionBy("symbol").orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
+    touched = _touched(spark, tables, before)
+    until = touched.select("symbol", "batch", F.min("from_date").over(later).alias("_until"))
+    rows = read_batches(spark, getattr(tables, which), ", ".join(f"{c} string" for c in columns))
+    same = F.col("trade_date") < F.col("_until")
+    if which == "mart":
+        same = F.make_date("year", "month", F.lit(1)) < F.trunc("_until", "month")
+    return rows.join(until, ["symbol", "batch"]).where(F.col("_until").isNull() | same).select(*columns)
 
 
 def compact(spark: SparkSession, layout: Layout) -> int:
@@ -116,14 +173,14 @@ def compact(spark: SparkSession, layout: Layout) -> int:
     new generation number.
     """
     tables = RefreshTables(layout, spark)
-    touched = read_batches(spark, tables.touched, "symbol string")
+    touched = _touched(spark, tables)
     if touched.isEmpty():
         return tables.generation
     last = touched.agg(F.max("batch")).first()[0]
     lines = spark.read.option("basePath", tables.lines).parquet(f"{tables.lines}/batch=*")
     merged = keep_last_by(lines, ["symbol", "ts"], _ORDER, [*_ORDER, *_VALUES, "bucket"])
     views = {
-        "touched": touched.select("symbol").distinct(),
+        "touched": touched.groupBy("symbol").agg(F.min("from_date").alias("from_date")),
         "core": current(spark, tables, "core", schemas.CORE_COLUMNS),
         "business": current(spark, tables, "business", schemas.CORE_COLUMNS),
         "mart": current(spark, tables, "mart", schemas.MART_COLUMNS),
@@ -131,18 +188,15 @@ def compact(spark: SparkSession, layout: Layout) -> int:
     target = RefreshTables(layout)
     target.use_generation(tables.generation + 1)
     merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{target.lines}/batch={last}")
-    for name, df in views.items():
+    for name, df in reversed(views.items()):
         write_batch(df, getattr(target, name), last)
     mark_ready(spark, target.ready)
     return target.generation
 
 
 def current(spark: SparkSession, tables: RefreshTables, which: str, columns: list[str]) -> DataFrame:
-    """Rows of each symbol from the latest batch that touched it."""
-    touched = read_batches(spark, tables.touched, "symbol string")
-    latest = touched.groupBy("symbol").agg(F.max("batch").alias("batch"))
-    rows = read_batches(spark, getattr(tables, which), ", ".join(f"{c} string" for c in columns))
-    return rows.join(latest, ["symbol", "batch"]).select(*columns)
+    """The layer's rows after every finished batch."""
+    return _view(spark, tables, which, columns)
 
 
 def incremental_refresh(spark: SparkSession, layout: Layout, base_history: DataFrame, landing_path: str,
@@ -150,9 +204,9 @@ def incremental_refresh(spark: SparkSession, layout: Layout, base_history: DataF
     """Runs the refresh over every file available under ``landing_path`` and returns the mart."""
     tables = RefreshTables(layout, spark)
     no_lines = cast_bars(spark.createDataFrame([], schemas.LANDED_BARS))
-    if tables.generation == 0 and not path_exists(spark, f"{tables.mart}/batch={BASE_BATCH}/_SUCCESS"):
-        if _log_lines(arrivals(base_history, no_lines), tables, BASE_BATCH):
-            _refresh_layers(spark, tables, BASE_BATCH)
+    base = f"{tables.lines}/batch={BASE_BATCH}/_SUCCESS"
+    if tables.generation == 0 and not path_exists(spark, base):
+        _log_lines(arrivals(base_history, no_lines), tables, BASE_BATCH)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         empty_history = spark.createDataFrame([], schemas.BAR_HISTORY)
@@ -161,6 +215,8 @@ def incremental_refresh(spark: SparkSession, layout: Layout, base_history: DataF
 
     stream = landed_stream(spark, landing_path, schemas.LANDED_BARS, max_files_per_trigger)
     run_available(stream, tables.checkpoint, handle)
+    if path_exists(spark, base) and _touched(spark, tables).isEmpty():
+        _refresh_layers(spark, tables, BASE_BATCH)
     return current(spark, tables, "mart", schemas.MART_COLUMNS)
 
 

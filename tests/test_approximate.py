@@ -4,7 +4,7 @@ import math
 
 from barworks.jobs import reports
 from barworks.jobs.bars_sql import CORE_CTES
-from barworks.testing.compare import duckdb_result
+from compare import duckdb_result
 
 
 def test_return_quantiles_within_rank_error(spark, sf001):

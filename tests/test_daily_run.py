@@ -12,7 +12,7 @@ from barworks.plans.inputs import Tables
 from barworks.plans.layout import Layout
 from barworks.sinks import jdbc
 from barworks.sources.history import version_numbers
-from barworks.testing.compare import duckdb_result, mismatches
+from compare import duckdb_result, mismatches
 
 
 def test_history_versions_never_overwrite_their_input(spark, data_root, scratch):

@@ -8,7 +8,7 @@ from barworks.jobs import bars_sql, streams_sql
 from barworks.plans.inputs import Tables
 from barworks.plans.layout import Layout
 from barworks.streaming import monitors, refresh, topic_bars
-from barworks.testing.compare import duckdb_result, mismatches
+from compare import duckdb_result, mismatches
 
 
 def split_landing(spark, tables_dir, folder, parts=4):
