@@ -37,8 +37,7 @@ def toxicity_model(spark: SparkSession, tables: str) -> ChainModel:
     """The chain fitted on the folder's labels: low quality first, then toxicity."""
     labels = spark.read.parquet(table_path(tables, "labels"))
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    docs = documents(spark, tables).select("doc_id", "text")
-    return fit_chain(docs.join(labels, "doc_id"), ["low_quality", "toxic"])
+    return fit_chain(documents(spark, tables), labels, ["low_quality", "toxic"])
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:

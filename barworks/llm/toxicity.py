@@ -100,20 +100,24 @@ class ChainModel:
         return x[:, x.shape[1] - len(self.models):]
 
 
-def fit_chain(labelled: DataFrame, categories: Sequence[str], text: str = "text", doc_id: str = "doc_id",
-              sample_docs: int = SAMPLE_DOCS) -> ChainModel:
-    """Fits the chain on up to ``sample_docs`` rows of ``labelled`` (texts with 0/1 label columns).
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], text: str = "text",
+              doc_id: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> ChainModel:
+    """Fits the chain on the texts of up to ``sample_docs`` rows of ``labels`` (ids with 0/1 columns).
 
-    Rows are chosen by a hash of their id, so reruns agree. Rows with a null label are left out.
+    Labels are chosen by a hash of their id before texts are looked up, so reruns agree, texts
+    aren't shuffled, and what is broadcast has at most ``sample_docs`` rows. Rows with a null id or
+    label are left out. If ids repeat, there are still no more than ``sample_docs`` texts.
     A category whose sample has a single class gets that class's probability everywhere.
     """
-    rows = labelled.where(" and ".join(f"`{c}` is not null" for c in categories))
-    sample = (
-        rows.select(F.xxhash64(doc_id).alias("_order"), text_bytes(text).alias("_text"), *categories)
-        .orderBy("_order", "_text").limit(sample_docs)
+    rows = labels.where(" and ".join(f"`{c}` is not null" for c in (doc_id, *categories)))
+    chosen = (
+        rows.select(F.col(doc_id).alias("_id"), F.xxhash64(doc_id).alias("_order"), *categories)
+        .orderBy("_order", *categories).limit(sample_docs)
     )
+    texts = docs.select(F.col(doc_id).alias("_id"), text_bytes(text).alias("_text"))
+    sample = texts.join(F.broadcast(chosen), "_id").withColumn("_tie", F.xxhash64("_text")).drop("_id")
     table = sample.mapInArrow(_sampled_stems, schema_with(sample, ("_text",), "stems array<long>, shares array<float>"))
-    table = table.toArrow().combine_chunks()
+    table = table.orderBy("_order", "_tie", *categories).limit(sample_docs).toArrow().combine_chunks()
     n = len(table)
     if not n:
         raise ValueError("there are no labelled documents to fit on")
