@@ -20,9 +20,9 @@ from barworks.llm.batches import written
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 512
 #: Impact levels of a dimension.
-LEVELS = 8
+LEVELS = 32
 #: Segments read between two looks at the stopping rule.
-STRIDE = 64
+STRIDE = 256
 #: Possible members at which exact scoring is cheaper than reading on.
 FEW = 256
 
@@ -39,33 +39,44 @@ class ImpactIndex:
         order = np.argsort(level, axis=0, kind="stable").T
         ends = np.stack([(level <= k).sum(axis=0) for k in range(LEVELS)], axis=1)
         starts = np.c_[np.zeros(len(ends), int), ends[:, :-1]]
-        self.segments = [[order[d, a:b] for a, b in zip(starts[d], ends[d])] for d in range(vectors.shape[1])]
-        self.filled = (ends > starts).T
+        self.segments = [order[d, a:b] for k in range(LEVELS) for d, (a, b) in enumerate(zip(starts[:, k], ends[:, k]))]
+        self.sizes = (ends - starts).T
+        self.fullest = self.sizes.argmax(axis=0)
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of all vectors that may be among the best ``k``, ties included."""
         n, dims = self.vectors.shape
+        every = np.arange(n)
+        if n <= k:
+            return every, self.vectors @ query
         # Lowest score that a component of each level adds; its vectors add up to ``slack`` more.
         adds = np.minimum(query * self.base, query * (self.base + self.step - 1))
-        slack = int((np.abs(query) * (self.step - 1)).sum())
-        adds = np.where(self.filled, adds, np.iinfo(np.int64).max)
-        adds = np.where(self.filled, adds - adds.min(axis=0), -1)
-        order = np.argsort(-adds, axis=None, kind="stable")
-        impact = adds.ravel()[order]
-        order, impact = order[impact > 0], impact[impact > 0]
-        score = np.zeros(n, dtype=np.int64)
-        possible = np.arange(n)
+        # All vectors start as if they were in each dimension's fullest segment, which is never
+        # read; an impact is what another segment's vectors differ by.
+        usual = adds[self.fullest, np.arange(dims)]
+        impact = np.where(self.sizes > 0, adds - usual, 0).ravel()
+        order = np.argsort(-np.abs(impact), kind="stable")
+        order = order[impact[order] != 0]
+        sizes = self.sizes.ravel()[order]
+        unread = int(sizes.sum())
+        score = np.full(n, float(usual.sum()))
+        # Sums of very large components are rounded, which the last term makes up for.
+        slack = float((np.abs(query) * (self.step - 1)).sum()) + 2.0 ** -40 * float(np.abs(adds).max(axis=0).sum())
+        least = -np.inf
+        possible = every
         for at in range(0, len(order), STRIDE):
-            for segment, add in zip(order[at:at + STRIDE].tolist(), impact[at:at + STRIDE].tolist()):
-                score[self.segments[segment % dims][segment // dims]] += add
+            some = order[at:at + STRIDE]
+            unread -= int(sizes[at:at + STRIDE].sum())
+            score += np.bincount(np.concatenate([self.segments[s] for s in some.tolist()]),
+                                 np.repeat(impact[some], sizes[at:at + STRIDE]), n)
             # No dimension adds more than its strongest unread segment.
-            ahead = np.zeros(dims, dtype=np.int64)
-            rest = order[at + STRIDE:]
-            np.maximum.at(ahead, rest % dims, impact[at + STRIDE:])
-            if n > k:
-                best = np.partition(score, n - k)[n - k]
-                possible = np.flatnonzero(score + int(ahead.sum()) + slack >= best)
-            if len(possible) <= max(FEW, k):
+            ahead, rest = np.zeros(dims), order[at + STRIDE:]
+            np.maximum.at(ahead, rest % dims, impact[rest])
+            # The leaders' exact scores tell what the best k have at least.
+            leaders = np.argpartition(score, n - min(n, 4 * k))[-4 * k:]
+            least = max(least, np.sort(self.vectors[leaders] @ query)[-k])
+            possible = np.flatnonzero(score + (ahead.sum() + slack) >= least)
+            if len(possible) * dims <= max(unread, FEW * dims):
                 break
         return possible, self.vectors[possible] @ query
 
