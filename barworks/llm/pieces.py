@@ -14,8 +14,9 @@ and remembered. The installed library only reads the model file and normalises t
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
@@ -44,11 +45,14 @@ class PieceEncoder:
         self.bpe, self.unknown, self.byte_ids = bpe, unknown, byte_ids
         self.worst = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.automaton = ahocorasick.Automaton()
+        # Each piece comes with what is known of the pieces before it (see _stays).
+        self._known: list[dict[str, bool]] = []
         for p in self.ids:
-            self.automaton.add_word(p, p)
+            self._known.append({})
+            self.automaton.add_word(p, (p, len(p), self._known[-1]))
         self.automaton.make_automaton()
-        self._pairs: dict[tuple[str, str], bool] = {}
-        self._edges: dict[str, tuple[tuple[str, ...], tuple[str, ...], bool]] = {}
+        self._checks = 0
+        self._merges: dict[str, list[tuple[float, str, str]]] = {}
         self._words: dict[str, bytes] = {}
         # A text falls apart where no piece joins two characters: before word marks, and before
         # punctuation that pieces only begin with.
@@ -59,88 +63,106 @@ class PieceEncoder:
         unit = f"{SPACE}*[{cut}]*[^{SPACE}{cut}]+|{SPACE}*[{cut}]+|{SPACE}+"
         self._parts = re.compile(r"(?s).+" if crossing else unit)
 
-    def _merged(self, parts: list[str], seen: list[str]) -> list[str]:
-        """Merges the best-scored neighbours until none form a piece; ``seen`` gets each new piece."""
+    def _merged(self, parts: list[str], seen: list[tuple[float, str, str]]) -> list[str]:
+        """Merges the best-scored neighbours until none form a piece.
+
+        ``seen`` gets each merge's score with the first and last part before it.
+        """
         scores = self.scores
         near = [scores.get(a + b) for a, b in zip(parts, parts[1:])]
         while True:
             best = max((s for s in near if s is not None), default=None)
             if best is None:
                 return parts
+            seen.append((best, parts[0], parts[-1]))
             at = near.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            seen.append(parts[at])
             near[at:at + 1] = []
             if at:
                 near[at - 1] = scores.get(parts[at - 1] + parts[at])
             if at < len(near):
                 near[at] = scores.get(parts[at] + parts[at + 1])
 
-    def _edges_of(self, piece: str) -> tuple[tuple[str, ...], tuple[str, ...], bool]:
-        """What stands first and last while the piece is merged, and whether it is its own result."""
-        known = self._edges.get(piece)
-        if known is None:
-            seen = list(piece)
-            whole = self._merged(list(piece), seen) == [piece]
-            starts = tuple({p for p in seen if piece.startswith(p)})
-            ends = tuple({p for p in seen if piece.endswith(p)})
-            known = self._edges[piece] = (starts, ends, whole)
-        return known
-
-    def _stays(self, left: str, right: str) -> bool:
-        """Whether merging leaves ``right`` after ``left`` (which may be empty)."""
-        if len(self._pairs) >= CACHED:
-            self._pairs.clear()
-        known = self._pairs[left, right] = self._checked(left, right)
-        return known
+    def _merges_of(self, piece: str) -> list[tuple[float, str, str]]:
+        """The merges that make the piece, then its end state; empty if merging gives other pieces."""
+        merges = self._merges.get(piece)
+        if merges is None:
+            merges = []
+            whole = self._merged(list(piece), merges) == [piece]
+            merges = self._merges[piece] = [*merges, (float("-inf"), piece, piece)] if whole else []
+        return merges
+
+    def _stays(self, left: str, right: str, known: dict[str, bool]) -> bool:
+        """Whether merging leaves ``right`` after ``left`` (which may be empty); noted in ``known``."""
+        self._checks += 1
+        if self._checks % CACHED == 0:
+            for pairs in self._known:
+                pairs.clear()
+        stays = known[left] = self._checked(left, right)
+        return stays
 
     def _checked(self, left: str, right: str) -> bool:
-        starts, _, whole = self._edges_of(right)
-        if not left or not whole:
-            return whole
-        # Nothing can merge across the border unless two of its edges form a piece.
-        ends, ids = self._edges_of(left)[1], self.ids
-        if not any(a + b in ids for a in ends for b in starts):
-            return True
-        return self._merged(list(left + right), []) == [left, right]
+        ours = self._merges_of(right)
+        if not left or not ours:
+            return bool(ours)
+        # Both sides merge on their own, best score first, unless a merge across the border is due.
+        theirs, i, j = self._merges_of(left), 0, 0
+        while True:
+            (next_left, _, end), (next_right, start, _) = theirs[i], ours[j]
+            across = self.scores.get(end + start)
+            if across is not None and across > next_left and across >= next_right:
+                return False
+            if i == len(theirs) - 1 and j == len(ours) - 1:
+                return True
+            if next_left >= next_right:
+                i += 1
+            else:
+                j += 1
 
     def pieces(self, text: str) -> list[str]:
         """Pieces of normalised text; characters without a piece stand alone."""
-        n = len(text)
-        last: list[str | None] = [None] * (n + 1)
-        best = [0.0] + [float("-inf")] * n
+        last = self._last_merged(text) if self.bpe else self._last_scored(text)
+        n, out = len(text), []
+        while n:
+            out.append(last[n] or text[n - 1])
+            n -= len(out[-1])
+        return out[::-1]
+
+    def _last_merged(self, text: str) -> list[str]:
+        """The piece that merging leaves last in the text up to each position; empty: unknown."""
+        last = [""]
+        for end, (piece, size, known) in self.automaton.iter(text):
+            done = len(last)
+            if done > end + 1:
+                continue
+            if done <= end:
+                last += [""] * (end + 1 - done)
+            before = last[end + 1 - size]
+            stays = known.get(before)
+            if self._stays(before, piece, known) if stays is None else stays:
+                last.append(piece)
+        return last + [""] * (len(text) + 1 - len(last))
+
+    def _last_scored(self, text: str) -> list[str]:
+        """The last piece of the best-scored way to each position; empty: unknown."""
+        last, best = [""] * (len(text) + 1), [0.0] + [float("-inf")] * len(text)
         done = 0
-        ids, pairs = self.ids, self._pairs
 
         def close(upto: int) -> None:
-            # Positions that no piece reaches are reached by an unknown character.
+            # An unknown character reaches positions that no piece reaches better.
             nonlocal done
             for i in range(done + 1, upto + 1):
-                if last[i] is None or (not self.bpe and text[i - 1] not in self.ids and best[i - 1] + self.worst > best[i]):
-                    last[i], best[i] = text[i - 1], best[i - 1] + self.worst
+                if text[i - 1] not in self.ids and best[i - 1] + self.worst > best[i]:
+                    last[i], best[i] = "", best[i - 1] + self.worst
             done = max(done, upto)
 
-        for end, piece in self.automaton.iter(text):
-            end += 1
-            if done < end - 1:
-                close(end - 1)
-            start = end - len(piece)
-            if self.bpe:
-                if last[end] is None:
-                    before = last[start] if start else ""
-                    if before not in ids:
-                        before = ""
-                    stays = pairs.get((before, piece))
-                    if self._stays(before, piece) if stays is None else stays:
-                        last[end] = piece
-            elif best[start] + self.scores[piece] > best[end]:
-                last[end], best[end] = piece, best[start] + self.scores[piece]
-        close(n)
-        out = []
-        while n:
-            out.append(last[n])
-            n -= len(last[n])
-        return out[::-1]
+        for end, (piece, size, _) in self.automaton.iter(text):
+            close(end)
+            score = best[end + 1 - size] + self.scores[piece]
+            if score > best[end + 1]:
+                last[end + 1], best[end + 1] = piece, score
+        close(len(text))
+        return last
 
     def _word_ids(self, word: str) -> bytes:
         ids: list[int] = []
@@ -151,7 +173,7 @@ class PieceEncoder:
                 ids.extend(self.byte_ids[b] for b in p.encode())
             elif not ids or ids[-1] != self.unknown:
                 ids.append(self.unknown)
-        return np.array(ids, dtype=np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, normalised: str) -> np.ndarray:
         """Ids of a normalised text."""
@@ -192,8 +214,14 @@ class PieceModel:
         return b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def _loaded(model: bytes, bpe: bool) -> PieceModel:
+    """The model, kept for a worker's later tasks with all words that it has met."""
+    return PieceModel(model, bpe)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes, bpe: bool) -> Iterator[pa.RecordBatch]:
-    pieces = PieceModel(model, bpe)
+    pieces = _loaded(model, bpe)
     for batch in chunks(batches):
         ids, same = [], []
         for value in batch.column("_text"):
@@ -227,7 +255,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, text: str = "text") -> Da
     rows = encoded.drop(text)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model)
+        pieces = _loaded(model, True)
         for batch in chunks(batches):
             texts = [pieces.decode(np.array(ids.as_py() or [], dtype=np.int32)) for ids in batch.column("ids")]
             yield with_columns(batch, ("ids",), **{text: pa.array(texts, pa.string())})
