@@ -11,22 +11,28 @@ the same look but not the exact form. Pattern spans always stay as found.
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from heapq import nsmallest
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from barworks.llm.batches import chunks, schema_with, with_columns
 
 #: Kinds in the order that breaks ties; the patterns know the first four.
 KINDS = ("email", "ip", "card", "phone", "secret")
+#: An address is looked for from its at sign, as a long run of letters would else be read from each of them.
+LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
+HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -38,6 +44,8 @@ MAX_TOKENS = 14
 #: Stretches that the field is fitted on, at most.
 SAMPLE_STRETCHES = 400
 SLOTS = 1 << 12
+#: Tokens whose segments are scored at a time, which bounds memory on long stretches.
+BLOCK_TOKENS = 2048
 EPOCHS = 8
 
 Span = tuple[str, int, int]
@@ -51,19 +59,27 @@ def _luhn(digits: str) -> bool:
 def _holds(kind: str, found: str) -> bool:
     digits = re.sub(r"[^0-9]", "", found) if kind in ("card", "phone") else ""
     return {
-        "email": lambda: True,
-        "ip": lambda: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split(".")),
+        "ip": lambda: all(len(p) <= 3 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in found.split("."))),
         "card": lambda: 12 <= len(digits) <= 19 and _luhn(digits),
         "phone": lambda: 9 <= len(digits) <= 15,
     }[kind]()
 
 
+def _addresses(text: str) -> Iterator[Span]:
+    end = 0
+    for m in HOST.finditer(text):
+        start = m.start()
+        while start > end and text[start - 1] in LOCAL:
+            start -= 1
+        if start < m.start():
+            end = m.end()
+            yield "email", start, end
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Well-formed spans of the first four kinds: leftmost, without overlaps inside a kind."""
-    spans = []
+    spans = list(_addresses(text))
     for kind, pattern in PATTERNS.items():
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
-            continue
         spans += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if _holds(kind, m[0])]
     return in_order(spans)
 
@@ -118,20 +134,20 @@ def _span_features(text: str, a: int, b: int) -> list[int]:
 
 
 class Lattice:
-    """Candidate segments of one stretch: the tokens' borders and each segment's features."""
+    """Candidate segments of a stretch, cut at ``borders``, that start at tokens ``first`` to ``last``."""
 
-    def __init__(self, text: str, a: int, b: int):
-        self.borders = [a, *(m.end() for m in TOKEN.finditer(text, a, b))]
+    def __init__(self, text: str, borders: Sequence[int], first: int = 0, last: int | None = None):
+        self.borders, n = borders, len(borders) - 1
         segments = []
-        for i in range(len(self.borders) - 1):
-            for j in range(i + 1, min(i + MAX_TOKENS, len(self.borders) - 1) + 1):
-                left, right = text[self.borders[i]], text[self.borders[j] - 1]
+        for i in range(first, n if last is None else min(last, n)):
+            for j in range(i + 1, min(i + MAX_TOKENS, n) + 1):
+                left, right = text[borders[i]], text[borders[j] - 1]
                 whole = (left.isalnum() or left in "+(") and right.isalnum()
-                if j == i + 1 or whole and j - i > 1:
+                if j == i + 1 or whole:
                     segments.append((i, j))
         self.start, self.end = np.array(segments).T
-        self.features = np.array([_span_features(text, self.borders[i], self.borders[j]) for i, j in segments])
-        self.first = np.searchsorted(self.start, np.arange(len(self.borders)))
+        self.features = np.array([_span_features(text, borders[i], borders[j]) for i, j in segments])
+        self.first = np.searchsorted(self.start, np.arange(len(borders)))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Segments x labels; label 0 is "no entity" and only takes single tokens."""
@@ -139,25 +155,6 @@ class Lattice:
         s[self.end - self.start > 1, 0] = -np.inf
         return s
 
-    def best(self, weights: np.ndarray) -> list[Span]:
-        """The entities of the best segmentation."""
-        score = self.scores(weights)
-        label, top = score.argmax(axis=1), score.max(axis=1)
-        n = len(self.borders) - 1
-        best, back = np.full(n + 1, -np.inf), np.zeros(n + 1, dtype=int)
-        best[0] = 0
-        for i in range(n):
-            for k in range(self.first[i], self.first[i + 1]):
-                if best[i] + top[k] > best[self.end[k]]:
-                    best[self.end[k]], back[self.end[k]] = best[i] + top[k], k
-        spans = []
-        while n:
-            k = back[n]
-            if label[k]:
-                spans.append((KINDS[label[k] - 1], self.borders[self.start[k]], self.borders[self.end[k]]))
-            n = self.start[k]
-        return spans[::-1]
-
     def expected(self, weights: np.ndarray) -> np.ndarray:
         """Probability of each segment and label over all segmentations (forward and backward sums)."""
         score = self.scores(weights)
@@ -192,6 +189,51 @@ class Lattice:
         return gold
 
 
+def token_borders(text: str, a: int, b: int) -> list[int]:
+    return [a, *(m.end() for m in TOKEN.finditer(text, a, b))]
+
+
+def best_entities(text: str, a: int, b: int, weights: np.ndarray) -> list[Span]:
+    """The entities of the best segmentation of a stretch, whatever its length."""
+    borders = token_borders(text, a, b)
+    n = len(borders) - 1
+    best, back, kind = [0.0] + [-np.inf] * n, [0] * (n + 1), [0] * (n + 1)
+    for first in range(0, n, BLOCK_TOKENS):
+        block = Lattice(text, borders, first, first + BLOCK_TOKENS)
+        score = block.scores(weights)
+        columns = (block.start, block.end, score.argmax(axis=1), score.max(axis=1))
+        for i, j, label, top in zip(*(c.tolist() for c in columns)):
+            if best[i] + top > best[j]:
+                best[j], back[j], kind[j] = best[i] + top, i, label
+    spans = []
+    while n:
+        if kind[n]:
+            spans.append((KINDS[kind[n] - 1], borders[back[n]], borders[n]))
+        n = back[n]
+    return spans[::-1]
+
+
+class Covered:
+    """The parts of a text that spans cover, for looking up overlaps."""
+
+    def __init__(self, spans: Sequence[Span]):
+        self.starts, self.ends = [], []
+        for _, a, b in spans:
+            if self.ends and a <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], b)
+            else:
+                self.starts.append(a)
+                self.ends.append(b)
+
+    def meets(self, a: int, b: int) -> bool:
+        i = bisect_left(self.starts, b) - 1
+        return i >= 0 and self.ends[i] > a
+
+    def holds(self, a: int, b: int) -> bool:
+        i = bisect_left(self.starts, b) - 1
+        return i >= 0 and self.starts[i] <= a and b <= self.ends[i]
+
+
 @dataclass
 class PersonalDataModel:
     """Weights of the random field; None finds pattern spans only."""
@@ -203,27 +245,28 @@ class PersonalDataModel:
         base = pattern_spans(text)
         if self.weights is None:
             return base, base
-        added = []
+        known, added = Covered(base), []
         for a, b in stretches(text):
-            if any(x <= a and b <= y for _, x, y in base):
-                continue
-            added += [s for s in Lattice(text, a, b).best(self.weights)
-                      if not any(s[1] < y and x < s[2] for _, x, y in base)]
+            if not known.holds(a, b):
+                added += [s for s in best_entities(text, a, b, self.weights) if not known.meets(s[1], s[2])]
         return base, in_order(base + added)
 
 
-def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of each text with their surroundings, for fitting."""
+def _samples(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """A task's ``most`` different stretches with the smallest hashes, with their surroundings."""
+    kept: list[tuple[int, str]] = []
     for batch in chunks(batches):
-        out = [text[max(0, a - 40):b + 10][:400] for text in map(str, batch.column("_text").to_pylist()) for a, b in stretches(text)]
-        yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], names=["around"])
+        found = {text[max(0, a - 40):min(b + 10, a + 360)] for text in batch.column("_text").to_pylist() for a, b in stretches(text)}
+        kept = nsmallest(most, {*kept, *((xxhash.xxh64_intdigest(t.encode()) >> 1, t) for t in found)})
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([h for h, _ in kept], pa.int64()), pa.array([t for _, t in kept], pa.string())], names=["hash", "around"])
 
 
 def fit_personal_data(docs: DataFrame, text: str = "text", stretches_: int = SAMPLE_STRETCHES) -> PersonalDataModel:
     """Fits the random field on up to ``stretches_`` different stretches, chosen by a hash."""
     marked = docs.where(F.col(text).rlike("[0-9@]")).select(F.col(text).cast("string").alias("_text"))
-    around = marked.mapInArrow(_samples, "around string").distinct()
-    rows = [r[0] for r in around.orderBy(F.xxhash64("around"), "around").limit(stretches_).collect()]
+    around = marked.mapInArrow(partial(_samples, most=stretches_), "hash long, around string").distinct()
+    rows = [r["around"] for r in around.orderBy("hash", "around").limit(stretches_).collect()]
     weights, cases = np.zeros((SLOTS, len(KINDS) + 1)), []
     for row in rows:
         labels: list[Span] = []
@@ -231,7 +274,7 @@ def fit_personal_data(docs: DataFrame, text: str = "text", stretches_: int = SAM
             if not labels or span[1] >= labels[-1][2]:
                 labels.append(span)
         for a, b in stretches(row):
-            lattice = Lattice(row, a, b)
+            lattice = Lattice(row, token_borders(row, a, b))
             gold = lattice.labelled([s for s in labels if a <= s[1] and s[2] <= b])
             if gold is not None:
                 cases.append((lattice, gold))

@@ -1,11 +1,13 @@
 """Personal data by patterns and by the random field. All names, numbers and keys are made up."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from barworks.llm.pii import find_personal_data, fit_personal_data, mask_personal_data, pattern_spans
+from barworks.llm import pii
+from barworks.llm.pii import best_entities, find_personal_data, fit_personal_data, mask_personal_data, pattern_spans
 
 CARD, BAD_CARD = "4111 1111 1111 1111", "4111 1111 1111 1112"
 TEXTS = [
@@ -24,6 +26,32 @@ def test_patterns():
     assert found("000.001.02.3 and 0000.0.0.0") == [("ip", "000.001.02.3"), ("ip", "0000.0.0.0")]
 
 
+def test_addresses_equal_a_plain_search():
+    rng = random.Random(3)
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(4000):
+        text = "".join(rng.choices("ab1.@_- ", (3, 1, 3, 4, 3, 1, 1, 1), k=rng.randrange(40)))
+        found = pattern_spans(text)
+        assert [s[1:] for s in found if s[0] == "email"] == [m.span() for m in email.finditer(text)]
+        small = [m.span() for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s[1:] for s in found if s[0] == "ip"] == small
+
+
+def test_long_runs_take_linear_time():
+    run = "a" * 500_000
+    assert pattern_spans(f"{run} x@y.z {'1' * 500_000}") == [("email", 500_001, 500_006)]
+    assert pattern_spans(f"{'0' * 5000}.0.0.1") == [("ip", 0, 5006)]
+
+
+def test_long_stretches_are_solved_in_blocks(docs, monkeypatch):
+    weights = fit_personal_data(docs).weights
+    text = " ".join(["10.0.0.1", "x1@y2", "9f8A7b6C5d4E3f2A1b0C9d8E", "+44 20 79"] * 30)
+    whole = best_entities(text, 0, len(text), weights)
+    monkeypatch.setattr(pii, "BLOCK_TOKENS", 7)
+    assert whole and best_entities(text, 0, len(text), weights) == whole
+
+
 @pytest.fixture(scope="module")
 def docs(as_frame):
     return as_frame([(i, t) for i, t in enumerate(TEXTS * 12)] + [(None, TEXTS[0])])
