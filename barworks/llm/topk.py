@@ -92,22 +92,22 @@ def _matrix(batch: pa.RecordBatch | pa.Table, dims: int) -> np.ndarray:
     return out
 
 
-def _packed(dims: int):
+def _packed(dims: int, number: str):
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         ids = rows["_id"].to_numpy(zero_copy_only=False).astype(np.int64)
         return pa.table({"block": [key[0].as_py()], "ids": [ids.tobytes()],
-                         "vectors": [_matrix(rows, dims).astype(np.int32).tobytes()]})
+                         "vectors": [_matrix(rows, dims).astype(number).tobytes()]})
 
     return pack
 
 
-def _searched(k: int):
+def _searched(k: int, number: str):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 ids, queries = (np.frombuffer(row[c], np.int64) for c in ("ids", "q_ids"))
-                vectors = np.frombuffer(row["vectors"], np.int32).reshape(len(ids), -1).astype(np.int64)
-                asked = np.frombuffer(row["q_vectors"], np.int32).reshape(len(queries), -1).astype(np.int64)
+                vectors = np.frombuffer(row["vectors"], number).reshape(len(ids), -1).astype(np.int64)
+                asked = np.frombuffer(row["q_vectors"], number).reshape(len(queries), -1).astype(np.int64)
                 index, found = ImpactIndex(vectors), []
                 for i, query in enumerate(asked):
                     at, score = index.search(query, k)
@@ -119,10 +119,10 @@ def _searched(k: int):
     return search
 
 
-def _blocks(rows: DataFrame, size: int, dims: int) -> tuple[DataFrame, int]:
+def _blocks(rows: DataFrame, size: int, dims: int, number: str) -> tuple[DataFrame, int]:
     blocks = -(-rows.count() // size)
     dealt = rows.withColumn("_block", F.pmod("_row", F.lit(max(1, blocks))))
-    return dealt.groupBy("_block").applyInArrow(_packed(dims), "block long, ids binary, vectors binary"), blocks
+    return dealt.groupBy("_block").applyInArrow(_packed(dims, number), "block long, ids binary, vectors binary"), blocks
 
 
 def exact_top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFrame:
@@ -142,17 +142,19 @@ def exact_top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> D
         F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("_v"),
         F.coalesce(is_query, F.lit(False)).alias("_asks"),
     ))
-    dims = rows.agg(F.max(F.size("_v"))).first()[0] or 1
+    largest = F.array_max(F.transform("_v", lambda x: F.greatest(x, -x - 1)))
+    dims, most = rows.agg(F.max(F.size("_v")), F.max(largest)).first()
+    dims, number = dims or 1, "int32" if (most or 0) < 1 << 31 else "int64"
     # Row numbers count up within a partition only, so blocks are dealt by their hash.
     rows = rows.withColumn("_row", F.xxhash64("_row"))
-    index, blocks = _blocks(rows, BLOCK_VECTORS, dims)
+    index, blocks = _blocks(rows, BLOCK_VECTORS, dims, number)
     asking = written(rows.where("_asks").withColumn("_query", F.monotonically_increasing_id()))
-    asked, _ = _blocks(asking.select("_row", F.col("_query").alias("_id"), "_v"), BLOCK_QUERIES, dims)
+    asked, _ = _blocks(asking.select("_row", F.col("_query").alias("_id"), "_v"), BLOCK_QUERIES, dims, number)
     asked = asked.select(F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),
                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, blocks) - 1).cast("long"))).alias("block"))
     # One more than k, as the query finds itself.
     met = asked.join(index, "block").repartition("block", F.xxhash64("q_ids"))
-    found = met.select("ids", "vectors", "q_ids", "q_vectors").mapInArrow(_searched(k + 1), "_query long, vec_id long, score long")
+    found = met.select("ids", "vectors", "q_ids", "q_vectors").mapInArrow(_searched(k + 1, number), "_query long, vec_id long, score long")
     best = Window.partitionBy("_query").orderBy(F.desc("score"), "vec_id")
     top = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
     own = asking.select("_query", F.col("_id").alias("query_id"), F.aggregate(

@@ -45,6 +45,12 @@ def test_fewer_vectors_than_asked(spark):
     assert exact_top_k(few.limit(0), F.lit(True)).collect() == []
 
 
+def test_components_beyond_32_bits(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1e7, 0.0]), (2, [-1e7, 1e9]), (3, [3.0, 4.0])]
+    got = exact_top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == plain_top(rows, 5)
+
+
 def test_reading_stops_early_only_on_proof():
     rng = np.random.default_rng(5)
     vectors = rng.integers(-300, 300, (3000, 16))
