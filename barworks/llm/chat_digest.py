@@ -16,6 +16,11 @@ DIGEST = (
     "formatted_chars long, in_order boolean"
 )
 
+ROWS = pa.schema([
+    ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+    ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()), ("in_order", pa.bool_()),
+])
+
 
 class _Reader:
     """Running digests of one conversation."""
@@ -57,11 +62,9 @@ def _digest(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterat
                 reader = _Reader(row["conv_id"])
             reader.add(row["segments"], row["in_order"], template)
         if done:
-            yield pa.RecordBatch.from_pylist(done)
+            yield pa.RecordBatch.from_pylist(done, schema=ROWS)
     if reader:
-        last = reader.row()
-        yield pa.RecordBatch.from_pylist([last], schema=pa.schema([
-            ("conv_id", pa.int64()), *((k, pa.array([v]).type) for k, v in last.items() if k != "conv_id")]))
+        yield pa.RecordBatch.from_pylist([reader.row()], schema=ROWS)
 
 
 def digest_chats(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:

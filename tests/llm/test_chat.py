@@ -37,6 +37,19 @@ def test_digests(spark):
     assert {c: r.in_order for c, r in got.items()} == {1: True, 2: False, 3: False, None: False, 4: False, 5: False}
 
 
+def test_conversations_across_batches(spark):
+    rows = [(c, i, "user", "a") for c in (None, 5) for i in range(3)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").coalesce(1)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 2)
+    try:
+        got = digest_chats(format_chats(turns)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r.conv_id: r.n_turns for r in got} == {None: 3, 5: 3}
+
+
 def test_empty_table(spark):
     turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert digest_chats(format_chats(turns)).collect() == []
