@@ -15,7 +15,7 @@ A passage that a third of all documents hold is one fingerprint for each block,
 copy at most, so hot passages don't gather in a task. Only the documents' first exchange moves
 text; the later steps reuse it.
 
-Contexts are told apart by 64 bits of hash besides the bucket.
+Contexts are told apart by 128 bits: a hash of the anchor and one of the whole context.
 """
 
 from __future__ import annotations
@@ -111,6 +111,13 @@ class Scheme(Protocol):
         """For each detailed context a bit for each window that repeats."""
 
 
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row of sorted columns differs from the one before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
 class Block:
     """The documents of one block with their contexts, always in the same order."""
 
@@ -135,15 +142,16 @@ class Block:
             at += step
         self.all = Contexts.joined(parts) if parts else runs(*[np.array([], np.int64)] * 3, None, 0)
         spread = mix(self.all.name)
-        bucket = ((spread >> _S32) % np.uint64(buckets)).astype(np.int64)
-        key = (spread << _S32) | (self.all.context >> _S32)
-        owner = self.ids[np.searchsorted(self.ends, self.all.start, side="right")] if len(key) else np.array([], np.int64)
-        order = np.lexsort((owner, key, bucket))
-        new = np.r_[True, (key[order][1:] != key[order][:-1]) | (bucket[order][1:] != bucket[order][:-1])][:len(key)]
+        context = self.all.context
+        owner = self.ids[np.searchsorted(self.ends, self.all.start, side="right")] if len(context) else np.array([], np.int64)
+        order = np.lexsort((owner, context, spread))
+        new = _starts(spread[order], context[order])
         #: Of each different context: one with the smallest id, its fingerprint and bucket.
         self.chosen = order[new]
-        self.keys, self.buckets = key[self.chosen], bucket[self.chosen]
-        self.which = np.empty(len(key), np.int64)
+        self.names, self.keys = spread[self.chosen], context[self.chosen]
+        # Buckets are ranges of names, so that fingerprints in order are in order of their buckets too.
+        self.buckets = ((self.names >> _S32) * np.uint64(buckets) >> _S32).astype(np.int64)
+        self.which = np.empty(len(context), np.int64)
         self.which[order] = np.cumsum(new) - 1
         self.owner = owner
         least = owner[self.chosen][self.which]
@@ -183,15 +191,15 @@ PRINTS, DETAILS, KEPT = 0, 1, 2
 
 def _compare_prints(rows: pa.Table) -> pa.Table:
     pieces = sorted(rows.to_pylist(), key=lambda r: r["block"])
-    sizes = [len(r["payload"]) // 8 for r in pieces]
-    keys = np.frombuffer(b"".join(r["payload"] for r in pieces), np.uint64)
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    same = keys[1:] == keys[:-1]
-    flags = np.zeros(len(keys), np.uint8)
+    parts = [np.frombuffer(r["payload"], np.uint64).reshape(2, -1) for r in pieces]
+    sizes = [p.shape[1] for p in parts]
+    name, context = np.concatenate(parts, axis=1)
+    order = np.lexsort((context, name))
+    name, context = name[order], context[order]
+    same = ~_starts(name, context)[1:]
+    flags = np.zeros(len(name), np.uint8)
     flags[1:] |= same * np.uint8(EARLIER)
     flags[:-1] |= same * np.uint8(LATER)
-    name = keys >> _S32
     group = np.cumsum(np.r_[True, name[1:] != name[:-1]]) - 1
     different = np.bincount(group[1:], (~same) & (name[1:] == name[:-1]), minlength=group[-1] + 1)
     flags |= (different[group] > 0) * np.uint8(MIXED)
@@ -232,7 +240,7 @@ def repeated_windows(docs: DataFrame, order: str, scheme: Scheme,
     def prints(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         block = Block(table, scheme, buckets)
         number = key[0].as_py()
-        return _packed([(bucket, number, PRINTS, block.keys[at].tobytes())
+        return _packed([(bucket, number, PRINTS, block.names[at].tobytes() + block.keys[at].tobytes())
                         for bucket, at in block.by_bucket(np.arange(len(block.chosen)))])
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:

@@ -66,6 +66,13 @@ def test_few_letters_in_many_orders(as_frame):
     assert Counter((r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in cut) == plain_bytes(rows, 24)
 
 
+def test_passages_whose_hashes_agree_in_half_their_bits_are_different(as_frame):
+    """The hashes of these two passages, which share an anchor, have the same upper 32 bits."""
+    shared = " ".join(f"shared{i}" for i in range(34))
+    rows = [(1, f"{shared} own8625"), (2, f"{shared} own42046")]
+    assert [r.n_removed for r in remove_repeated_passages(as_frame(rows)).collect()] == [0, 0]
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_other_columns_stay_and_clashing_ones_are_replaced(as_frame, remove):
     text = " ".join(f"word{i}" for i in range(60))
