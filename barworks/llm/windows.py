@@ -11,8 +11,10 @@ Neighbouring windows mostly share an anchor; such a run of windows is a *context
    each is sent in detail, and the bucket tells which of its windows repeat.
 4. Blocks put the answers together.
 
-A passage that a third of all documents hold is one fingerprint for each block, and one detailed
-copy at most, so hot passages don't gather in a task. Only the documents' first exchange moves
+A passage that a third of all documents hold is one fingerprint for each block. At its edges every
+document has contexts of its own under the same few anchors. Where an anchor has many contexts, a
+block names only the anchor, and the windows are dealt out singly by their own hashes, equal ones
+once for each block. So hot passages and their edges don't gather in a task. Only the documents' first exchange moves
 text; the later steps reuse it.
 
 Contexts are told apart by 128 bits: a hash of the anchor and one of the whole context.
@@ -31,7 +33,10 @@ from pyspark.sql import DataFrame, functions as F
 BLOCK_BYTES = 4 << 20
 LEAST_BLOCK_BYTES = 1 << 18
 
-EARLIER, LATER, MIXED = 1, 2, 4
+#: Contexts of one anchor that a block lists, and that one task compares; of more, windows go singly.
+LISTED, TOGETHER = 64, 4096
+
+EARLIER, LATER, MIXED, CROWDED = 1, 2, 4, 8
 PACKED = "bucket long, block long, kind int, payload binary"
 
 _ODD = 0x9E3779B97F4A7C15
@@ -74,6 +79,9 @@ class Contexts:
     #: Units between the first window's start and the anchor.
     lead: np.ndarray
 
+    def at(self, some: np.ndarray | slice) -> Contexts:
+        return Contexts(self.name[some], self.context[some], self.start[some], self.windows[some], self.lead[some])
+
     @staticmethod
     def joined(parts: Sequence[Contexts]) -> Contexts:
         columns = [[getattr(p, f) for p in parts] for f in ("name", "context", "start", "windows", "lead")]
@@ -118,6 +126,18 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are ranges of hashes, so whatever is in order of its hash is in order of its bucket."""
+    return ((hashes >> _S32) * np.uint64(buckets) >> _S32).astype(np.int64)
+
+
+def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each bucket and where it stands in ``buckets``, which are in order."""
+    edges = np.flatnonzero(_starts(buckets)).tolist()
+    for a, b in zip(edges, [*edges[1:], len(buckets)]):
+        yield int(buckets[a]), slice(a, b)
+
+
 class Block:
     """The documents of one block with their contexts, always in the same order."""
 
@@ -149,8 +169,15 @@ class Block:
         #: Of each different context: one with the smallest id, its fingerprint and bucket.
         self.chosen = order[new]
         self.names, self.keys = spread[self.chosen], context[self.chosen]
-        # Buckets are ranges of names, so that fingerprints in order are in order of their buckets too.
-        self.buckets = ((self.names >> _S32) * np.uint64(buckets) >> _S32).astype(np.int64)
+        self.buckets = _bucket(self.names, buckets)
+        first = _starts(self.names)
+        anchor = np.cumsum(first) - 1
+        crowded = np.bincount(anchor)[anchor] > LISTED
+        # An anchor with many contexts is sent once, with 0 for the context.
+        self.keys[crowded] = 0
+        #: Fingerprints to send, and for each different context the one that stands for it.
+        self.sent = np.flatnonzero(first | ~crowded)
+        self.stands = np.cumsum(first | ~crowded) - 1
         self.which = np.empty(len(context), np.int64)
         self.which[order] = np.cumsum(new) - 1
         self.owner = owner
@@ -160,12 +187,45 @@ class Block:
         else:
             self.known = np.bincount(self.which, minlength=len(self.chosen))[self.which] > 1
 
-    def by_bucket(self, among: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """(bucket, positions in ``chosen``) for the positions ``among``."""
-        buckets = self.buckets[among]
-        edges = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]]) if len(among) else []
-        for a, b in zip(edges, [*edges[1:], len(among)]):
-            yield int(buckets[a]), among[a:b]
+    def asked(self, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``chosen`` of contexts to send in detail: whole ones, and those to send as windows."""
+        open_ = (flags & MIXED > 0) & (flags & EARLIER == 0)
+        return np.flatnonzero(open_ & (flags & CROWDED == 0)), np.flatnonzero(open_ & (flags & CROWDED > 0))
+
+
+class Singles:
+    """The windows of some of a block's contexts one by one, equal ones sent once with the smallest id."""
+
+    def __init__(self, block: Block, among: np.ndarray, scheme: Scheme, buckets: int):
+        chosen = block.chosen[among]
+        n = block.all.windows[chosen]
+        self.first = np.cumsum(n) - n
+        self.offset = np.arange(n.sum()) - np.repeat(self.first, n)
+        start = np.repeat(block.all.start[chosen], n) + self.offset
+        owner = np.repeat(block.owner[chosen], n)
+        hashes = np.zeros(len(start), np.uint64)
+        for k in range(scheme.length):
+            hashes = (hashes ^ block.units[start + k]) * _MULTIPLY
+            hashes ^= hashes >> _S32
+        order = np.lexsort((owner, hashes))
+        new = _starts(hashes[order])
+        sent = order[new]
+        self.which = np.empty(len(order), np.int64)
+        self.which[order] = np.cumsum(new) - 1
+        self.owner = owner[sent]
+        # Numbers after those of the anchors' buckets.
+        self.buckets = buckets + _bucket(hashes[sent], buckets)
+        none, one = np.zeros(len(sent), np.int64), np.ones(len(sent), np.int64)
+        self.contexts = Contexts(none.view(np.uint64), none.view(np.uint64), start[sent], one, none)
+        if scheme.only_smaller_ids:
+            self.known = owner > self.owner[self.which]
+        else:
+            self.known = np.bincount(self.which, minlength=len(sent))[self.which] > 1
+
+    def bits(self, told: np.ndarray) -> np.ndarray:
+        """For each context a bit for each window that repeats, by what was told of the windows sent."""
+        repeats = (self.known | (told[self.which] > 0)).astype(np.uint64)
+        return np.bitwise_or.reduceat(repeats << self.offset.astype(np.uint64), self.first)
 
 
 def _packed(rows: list[tuple[int, int, int, bytes]]) -> pa.Table:
@@ -178,9 +238,9 @@ def _answers(rows: pa.Table, kind: int) -> dict[int, bytes]:
     return {r["bucket"]: r["payload"] for r in rows.to_pylist() if r["kind"] == kind}
 
 
-def _fill(block: Block, among: np.ndarray, answers: dict[int, bytes], dtype) -> np.ndarray:
-    out = np.zeros(len(block.chosen), dtype)
-    for bucket, at in block.by_bucket(among):
+def _fill(buckets: np.ndarray, answers: dict[int, bytes], dtype) -> np.ndarray:
+    out = np.zeros(len(buckets), dtype)
+    for bucket, at in _by_bucket(buckets):
         out[at] = np.frombuffer(answers[bucket], dtype)
     return out
 
@@ -196,13 +256,16 @@ def _compare_prints(rows: pa.Table) -> pa.Table:
     name, context = np.concatenate(parts, axis=1)
     order = np.lexsort((context, name))
     name, context = name[order], context[order]
-    same = ~_starts(name, context)[1:]
+    listed = context > 0
+    same = ~_starts(name, context)[1:] & listed[1:]
     flags = np.zeros(len(name), np.uint8)
     flags[1:] |= same * np.uint8(EARLIER)
     flags[:-1] |= same * np.uint8(LATER)
-    group = np.cumsum(np.r_[True, name[1:] != name[:-1]]) - 1
+    group = np.cumsum(_starts(name)) - 1
     different = np.bincount(group[1:], (~same) & (name[1:] == name[:-1]), minlength=group[-1] + 1)
-    flags |= (different[group] > 0) * np.uint8(MIXED)
+    crowded = (np.bincount(group, ~listed) > 0) | (different >= TOGETHER)
+    flags |= ((different > 0) | crowded)[group] * np.uint8(MIXED)
+    flags |= crowded[group] * np.uint8(CROWDED)
     out = np.empty_like(flags)
     out[order] = flags
     parts = np.split(out, np.cumsum(sizes)[:-1])
@@ -240,8 +303,9 @@ def repeated_windows(docs: DataFrame, order: str, scheme: Scheme,
     def prints(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         block = Block(table, scheme, buckets)
         number = key[0].as_py()
-        return _packed([(bucket, number, PRINTS, block.names[at].tobytes() + block.keys[at].tobytes())
-                        for bucket, at in block.by_bucket(np.arange(len(block.chosen)))])
+        names, keys = block.names[block.sent], block.keys[block.sent]
+        return _packed([(bucket, number, PRINTS, names[at].tobytes() + keys[at].tobytes())
+                        for bucket, at in _by_bucket(block.buckets[block.sent])])
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return _compare_prints(table)
@@ -251,13 +315,15 @@ def repeated_windows(docs: DataFrame, order: str, scheme: Scheme,
         if not len(table):
             return _packed([])
         block = Block(table, scheme, buckets)
-        answers = _answers(told, PRINTS)
-        flags = _fill(block, np.arange(len(block.chosen)), answers, np.uint8)
+        flags = _fill(block.buckets[block.sent], _answers(told, PRINTS), np.uint8)[block.stands]
         out = [(-1 - number, number, KEPT, flags.tobytes())]
-        for bucket, at in block.by_bucket(np.flatnonzero((flags & MIXED > 0) & (flags & EARLIER == 0))):
-            chosen = block.chosen[at]
-            some = Contexts(*(getattr(block.all, f)[chosen] for f in ("name", "context", "start", "windows", "lead")))
-            out.append((bucket, number, DETAILS, scheme.details(block.units, some, block.owner[chosen])))
+        whole, crowded = block.asked(flags)
+        chosen = block.chosen[whole]
+        singles = Singles(block, crowded, scheme, buckets)
+        for places, contexts, owner in ((block.buckets[whole], block.all.at(chosen), block.owner[chosen]),
+                                          (singles.buckets, singles.contexts, singles.owner)):
+            out += [(bucket, number, DETAILS, scheme.details(block.units, contexts.at(at), owner[at]))
+                    for bucket, at in _by_bucket(places)]
         return _packed(out)
 
     def resolve(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -271,8 +337,13 @@ def repeated_windows(docs: DataFrame, order: str, scheme: Scheme,
         block = Block(table, scheme, buckets)
         kept = [r["payload"] for r in told.to_pylist() if r["kind"] == KEPT]
         flags = np.frombuffer(kept[0], np.uint8) if kept else np.zeros(0, np.uint8)
-        asked = np.flatnonzero((flags & MIXED > 0) & (flags & EARLIER == 0))
-        bits = _fill(block, asked, _answers(told, DETAILS), np.uint64)
+        asked, crowded = block.asked(flags)
+        answers = _answers(told, DETAILS)
+        bits = np.zeros(len(block.chosen), np.uint64)
+        bits[asked] = _fill(block.buckets[asked], answers, np.uint64)
+        if len(crowded):
+            singles = Singles(block, crowded, scheme, buckets)
+            bits[crowded] = singles.bits(_fill(singles.buckets, answers, np.uint64))
         elsewhere = EARLIER if scheme.only_smaller_ids else EARLIER | LATER
         c = block.all
         whole = block.known | (flags[block.which] & elsewhere > 0)

@@ -1,13 +1,17 @@
 """Removal of repeated passages and bytes against plain searches over all windows."""
 
 import random
+import uuid
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barworks.llm.recompression import remove_repeated_passages
-from barworks.llm.suffix_dedup import common, merge_runs, remove_repeated_bytes
+from barworks.llm.batches import text_bytes
+from barworks.llm.recompression import WordWindows, remove_repeated_passages
+from barworks.llm.suffix_dedup import ByteWindows, common, merge_runs, remove_repeated_bytes
+from barworks.llm.windows import repeated_windows
 
 
 def plain_passages(rows, length):
@@ -73,6 +77,39 @@ def test_passages_whose_hashes_agree_in_half_their_bits_are_different(as_frame):
     assert [r.n_removed for r in remove_repeated_passages(as_frame(rows)).collect()] == [0, 0]
 
 
+@pytest.mark.parametrize("scheme", [WordWindows, ByteWindows])
+def test_edges_of_a_common_passage_are_compared_in_many_tasks(spark, as_frame, tmp_path, scheme):
+    """Each document has own words beside the passage, so its edge differs in all of them."""
+    rng = random.Random(5)
+    passage = " ".join(f"common{i}" for i in range(40))
+    rows = [(i, " ".join(f"{rng.getrandbits(60):x}" for _ in range(150)) + " " + passage) for i in range(1000)]
+    log = str(tmp_path)
+
+    class Watched(scheme):
+        def compare(self, payloads):
+            bits = super().compare(payloads)
+            with open(f"{log}/{uuid.uuid4().hex}", "w") as out:
+                out.write(str(sum(map(len, bits))))
+            return bits
+
+    docs = as_frame(rows).withColumn("_text", text_bytes()).drop("text")
+    finish = lambda text, units, covered: {"gone": int(covered.sum())}
+    repeated_windows(docs, "doc_id", Watched(), finish, pa.schema([("gone", pa.int64())]), "gone long").collect()
+    compared = [int(f.read_text()) for f in tmp_path.iterdir()]
+    assert sum(compared) >= 1000 and max(compared) < sum(compared) / 4
+
+
+def test_common_passages_with_edges_of_their_own_match_a_plain_search(as_frame):
+    rng = random.Random(6)
+    passage = " ".join(f"common{i}" for i in range(40))
+    own = lambda n: " ".join(f"w{rng.randrange(6)}" for _ in range(n))
+    rows = [(i // 2, f"{own(rng.randrange(9))} {passage} {own(rng.randrange(60))}") for i in range(1200)]
+    passages = remove_repeated_passages(as_frame(rows)).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept) for r in passages) == plain_passages(rows, 35)
+    cut = remove_repeated_bytes(as_frame(rows)).collect()
+    assert Counter((r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in cut) == plain_bytes(rows, 50)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_other_columns_stay_and_clashing_ones_are_replaced(as_frame, remove):
     text = " ".join(f"word{i}" for i in range(60))
