@@ -4,9 +4,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from barworks.jobs import bars, layers, model
+from barworks.ml.model import build_pipeline
 from barworks.operators import features as feat
 from barworks.plans.inputs import Tables
 from barworks.session import WORK_DIR_CONF
@@ -67,6 +69,20 @@ def test_backtest_scores_every_month_that_has_an_earlier_one(spark, sf, mart):
     assert [r.n_train for r in got] == [sum(r["count"] for r in rows[:i]) for i in range(1, len(rows))]
 
 
+def test_backtest_refits_with_the_return_models_settings(spark, sf, monkeypatch):
+    settings = lambda gbt: {p.name: v for p, v in gbt.extractParamMap().items()}
+    seen = []
+
+    def fit(self, rows):
+        seen.append(settings(self))
+        raise InterruptedError
+
+    monkeypatch.setattr(GBTRegressor, "fit", fit)
+    with pytest.raises(InterruptedError):
+        model.walk_forward_backtest(spark, sf, months=1)
+    assert seen == [settings(build_pipeline().getStages()[1])]
+
+
 def test_daily_runs_share_the_history_and_the_existing_log(spark, sf, scratch):
     before = spark.conf.get(WORK_DIR_CONF)
     spark.conf.set(WORK_DIR_CONF, scratch)
