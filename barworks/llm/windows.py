@@ -4,7 +4,8 @@ A window is a run of ``length`` units (bytes or words). Each window has one anch
 depends on nothing but the window's content, so equal windows have equal anchors at equal places.
 Neighbouring windows mostly share an anchor; such a run of windows is a *context*.
 
-1. Documents are dealt out in blocks by ranges of their ids. A block sends one fingerprint (anchor
+1. Documents are dealt out in blocks by ranges of their ids. An id whose rows exceed a block has a
+   range of its own, cut into blocks by a hash of the row. A block sends one fingerprint (anchor
    and context) for each different context, packed by the anchor's bucket.
 2. A bucket answers which contexts other blocks have too. All windows of those repeat.
 3. Contexts that share an anchor but differ elsewhere may still share some windows. One copy of
@@ -22,6 +23,7 @@ Contexts are told apart by 128 bits: a hash of the anchor and one of the whole c
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -29,6 +31,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 BLOCK_BYTES = 4 << 20
 LEAST_BLOCK_BYTES = 1 << 18
@@ -37,6 +40,8 @@ LEAST_BLOCK_BYTES = 1 << 18
 LISTED, TOGETHER = 64, 4096
 
 EARLIER, LATER, MIXED, CROWDED = 1, 2, 4, 8
+#: A block's number is its range of ids, then this many bits for its place in the range.
+RANGE_BITS = 32
 PACKED = "bucket long, block long, kind int, payload binary"
 
 _ODD = 0x9E3779B97F4A7C15
@@ -249,7 +254,7 @@ def _fill(buckets: np.ndarray, answers: dict[int, bytes], dtype) -> np.ndarray:
 PRINTS, DETAILS, KEPT = 0, 1, 2
 
 
-def _compare_prints(rows: pa.Table) -> pa.Table:
+def _compare_prints(rows: pa.Table, only_smaller_ids: bool) -> pa.Table:
     pieces = sorted(rows.to_pylist(), key=lambda r: r["block"])
     parts = [np.frombuffer(r["payload"], np.uint64).reshape(2, -1) for r in pieces]
     sizes = [p.shape[1] for p in parts]
@@ -259,7 +264,11 @@ def _compare_prints(rows: pa.Table) -> pa.Table:
     listed = context > 0
     same = ~_starts(name, context)[1:] & listed[1:]
     flags = np.zeros(len(name), np.uint8)
-    flags[1:] |= same * np.uint8(EARLIER)
+    # Blocks of one range hold one id only, so none of them is earlier than another.
+    place = np.array([r["block"] >> RANGE_BITS for r in pieces]) if only_smaller_ids else np.arange(len(pieces))
+    place = np.repeat(place, sizes)[order]
+    least = place[np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(len(name)), 0))]
+    flags |= (place > least) * np.uint8(EARLIER)
     flags[:-1] |= same * np.uint8(LATER)
     group = np.cumsum(_starts(name)) - 1
     different = np.bincount(group[1:], (~same) & (name[1:] == name[:-1]), minlength=group[-1] + 1)
@@ -290,13 +299,24 @@ def repeated_windows(docs: DataFrame, order: str, scheme: Scheme,
     size = min(BLOCK_BYTES, max(LEAST_BLOCK_BYTES, total // (2 * partitions)))
     blocks = max(1, -(-total // size))
     bounds = rows.approxQuantile("_id", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 and least != most else []
-    bounds = sorted({min(int(b), last) for b in bounds})
+    # At most one id for each block.
+    large = {r["_id"]: -(-r["n"] // size) for r in rows.groupBy("_id").agg(F.sum(F.octet_length("_text")).alias("n"))
+             .where(F.col("n") > size).collect()} if blocks > 1 else {}
+    bounds = sorted({min(int(b), last) for b in bounds} | {b for i in large for b in (max(i - 1, -last - 1), i)})
     # Binary search of the id among the blocks' borders, the largest step first.
     steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
     borders = F.lit(bounds or [0])
     found = F.aggregate(F.lit(steps or [1]), F.lit(0), lambda at, step: F.when(
         F.get(borders, at + step - 1).cast("long") < F.col("_id"), at + step).otherwise(at)) if bounds else F.lit(0)
-    dealt = rows.withColumn("_block", found.cast("long"))
+    number = F.shiftleft(found.cast("long"), RANGE_BITS)
+    if large:
+        parts = [1] * (len(bounds) + 1)
+        for i, n in large.items():
+            parts[bisect_left(bounds, i)] = n
+        hashed = [f.name for f in fields if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, VariantType)]
+        count = F.get(F.lit(parts), found).cast("long")
+        number += F.when(count > 1, F.pmod(F.xxhash64("_text", *(F.col(f"`{c}`") for c in hashed)), count)).otherwise(0)
+    dealt = rows.withColumn("_block", number)
     grouped = lambda: dealt.groupBy("_block")
     buckets = blocks
 
@@ -308,7 +328,7 @@ def repeated_windows(docs: DataFrame, order: str, scheme: Scheme,
                         for bucket, at in _by_bucket(block.buckets[block.sent])])
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return _compare_prints(table)
+        return _compare_prints(table, scheme.only_smaller_ids)
 
     def detail(key: tuple[pa.Scalar, ...], table: pa.Table, told: pa.Table) -> pa.Table:
         number = key[0].as_py()

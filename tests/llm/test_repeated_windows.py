@@ -110,6 +110,23 @@ def test_common_passages_with_edges_of_their_own_match_a_plain_search(as_frame):
     assert Counter((r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in cut) == plain_bytes(rows, 50)
 
 
+@pytest.mark.parametrize("shared_id", [None, 7, -(1 << 63), (1 << 62) + 1])
+def test_rows_that_share_an_id_are_dealt_to_many_tasks(spark, as_frame, shared_id):
+    rng = random.Random(8)
+    own = lambda n: " ".join(f"{rng.getrandbits(40):x}" for _ in range(n))
+    passages = [own(40) for _ in range(30)]
+    rows = [(shared_id if i % 3 else i, f"{own(60)} {rng.choice(passages)} {own(60)}") for i in range(1200)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        got = remove_repeated_bytes(as_frame(rows)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert Counter((r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in got) == plain_bytes(rows, 50)
+    assert len({r.task for r in got if r.doc_id == shared_id}) > 1
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_other_columns_stay_and_clashing_ones_are_replaced(as_frame, remove):
     text = " ".join(f"word{i}" for i in range(60))
