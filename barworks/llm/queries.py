@@ -6,9 +6,11 @@ Each takes the session and the folder, and returns digests that can be compared
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from barworks.llm.lexical import ranked_search
 from barworks.llm.mixing import mix_sources
 from barworks.llm.pieces import encode_pieces
 from barworks.llm.pii import find_personal_data, fit_personal_data
@@ -18,7 +20,8 @@ from barworks.llm.simhash import near_duplicates
 from barworks.llm.suffix_dedup import remove_repeated_bytes
 from barworks.llm.topk import exact_top_k
 from barworks.llm.toxicity import ChainModel, fit_chain, score_toxicity
-from barworks.session import table_path
+from barworks.llm.warc import read_warc, write_warc
+from barworks.session import table_path, work_dir
 
 #: Probability from which a document counts as toxic.
 TOXIC = 0.4
@@ -97,3 +100,22 @@ def without_earlier_bytes(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The fifty best documents for the text of each benchmark item."""
+    items = spark.read.parquet(table_path(tables, "benchmark")).select("item_id", "text")
+    return ranked_search(documents(spark, tables).select("doc_id", "text"), items)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """What WARC archives of all pages say about each page after they were written and read back.
+
+    The digest of a response is taken from its payload, that of a revisit from its header.
+    """
+    folder = f"{work_dir(spark)}/warc-{uuid.uuid4().hex}"
+    write_warc(spark.read.parquet(table_path(tables, "pages")).select("page_id", "url", "html"), folder)
+    page = lambda name: F.try_element_at(F.split(name, "urn:page:"), F.lit(2)).cast("long")
+    return read_warc(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
