@@ -137,8 +137,8 @@ def run_daily(spark: SparkSession, layout: Layout, base_history: DataFrame, land
     report = build_layers(spark, layout, base_history, restrict(landed_cast, symbols), symbols)
     mart = read_layer(spark, layout.mart, "monthly mart")
     jdbc.mart_jdbc_replace(mart, url, mart_table)
-    model, report.metrics = train_and_save(mart, layout.model, **model_params)
-    loaded = mdl.load(layout.model)
+    model, report.metrics = train_and_save(mart, layout.model_of(symbols), **model_params)
+    loaded = mdl.load(layout.model_of(symbols))
     features = feat.feature_matrix(mart)
     created_at = dt.datetime.now().replace(microsecond=0)
     forecasts_path = layout.sub(f"forecasts/run={created_at:%Y%m%dT%H%M%S}")

@@ -40,6 +40,13 @@ class Layout:
     def model(self) -> str:
         return f"{self.root}/model"
 
+    def model_of(self, symbols=None) -> str:
+        """The return model of the given symbols; without any, that of all, which forecasts use."""
+        if symbols is None:
+            return self.model
+        names = "\n".join(sorted({s.strip().upper() for s in symbols}))
+        return f"{self.root}/model-of-{hashlib.sha1(names.encode()).hexdigest()[:16]}"
+
     @property
     def exports(self) -> str:
         return f"{self.root}/exports"

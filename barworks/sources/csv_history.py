@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import re
 from functools import reduce
 from urllib.parse import unquote
 
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks import schemas
+from barworks.functions.parsing import parse_timestamp_text
+from barworks.session import written
 from barworks.sources.history import holds_data
 
 CSV_COLUMNS = ["ts", "open", "high", "low", "close", "adj_close", "volume"]
@@ -38,35 +42,47 @@ def _empty(spark: SparkSession) -> DataFrame:
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """(header, file) of each file. No value of a history line is a column's name."""
-    lines = spark.read.text(path).select(F.col("value").alias("header"), F.col("_metadata.file_path").alias("file"))
-    return lines.where(F.arrays_overlap(F.split("header", ","), F.array(*map(F.lit, CSV_COLUMNS)))).distinct()
+    """(file, header) of each file that isn't empty: its first line."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"))
+    # Lines keep their order inside a task, and the first block of a file is read by one.
+    return lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads an export back, binding columns by their header names, typed as the history.
+def _bound(header: str) -> list[str]:
+    """Names of a header's columns as the history calls them; case, blanks and quotes don't count."""
+    names = next(csv.reader([header.removeprefix("\ufeff")]), [])
+    names = [re.sub(r"\s+", "_", n.strip().lower()) for n in names]
+    return ["ts" if n == "date" else n for n in names]
 
-    A missing or zero-byte export gives no rows. Files may differ in the order of their columns:
-    each order is a scan of its own. A file that lacks a column is an error that names it.
+
+def read_history_csv(spark: SparkSession, path: str, optional: tuple[str, ...] = ()) -> DataFrame:
+    """Reads history files with a folder for each symbol, binding columns by their header names.
+
+    A missing path and zero-byte files give no rows. Files may differ in the order of their
+    columns: each order is a scan of its own. Downloads with the columns ``Date`` and ``Adj Close``
+    are read as well. A file that lacks a column, other than those in ``optional``, is an error that
+    names both.
     """
     if not holds_data(spark, path):
         return _empty(spark)
-    found = _headers(spark, path)
-    orders = [r.header for r in found.select("header").distinct().orderBy("header").collect()]
+    found = written(_headers(spark, path))
     parts = []
-    for header in orders:
-        columns = header.split(",")
-        missing = [c for c in CSV_COLUMNS if c not in columns]
+    orders = found.groupBy("header").agg(F.min("file").alias("file")).orderBy("header").collect()
+    for header, example in orders:
+        columns = _bound(header)
+        missing = [c for c in CSV_COLUMNS if c not in columns and c not in optional]
         if missing:
-            raise ValueError(f"history export at {path} lacks the columns {', '.join(missing)}")
+            raise ValueError(f"history file {unquote(example)} lacks the columns {', '.join(missing)}")
         files = [path]
         if len(orders) > 1:
             files = [unquote(r.file) for r in found.where(F.col("header") == header).collect()]
-        # Declared as text, a symbol such as 0700 keeps its zeros.
-        schema = ", ".join(f"`{c}` string" for c in [*columns, "symbol"])
-        parts.append(spark.read.schema(schema).option("header", "true").option("basePath", path).csv(files).select(
-            "symbol",
-            F.to_timestamp_ntz(F.col("ts"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
-            *[F.col(c).try_cast("double").alias(c) for c in CSV_COLUMNS[1:]],
-        ))
+        # Columns that the history doesn't know are read by place and left out. Declared as text, a
+        # symbol such as 0700 keeps its zeros.
+        places = [c if c in CSV_COLUMNS and c not in columns[:i] else f"_{i}" for i, c in enumerate(columns)]
+        schema = ", ".join(f"`{c}` string" for c in [*places, "symbol"])
+        value = lambda c: F.col(c).try_cast("double") if c in places else F.lit(None).cast("double")
+        parts.append(spark.read.schema(schema).option("header", "true").option("enforceSchema", "true").option("basePath", path).csv(files).select(
+            "symbol", parse_timestamp_text("ts").alias("ts"), *[value(c).alias(c) for c in CSV_COLUMNS[1:]]))
     return reduce(DataFrame.unionByName, parts) if parts else _empty(spark)

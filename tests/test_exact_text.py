@@ -1,6 +1,7 @@
 """Text that nearly parses, and exports whose files differ. All rows are made up."""
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -44,3 +45,17 @@ def test_a_missing_column_is_named(spark, scratch):
     write(scratch, "A", "ts,open,high,low,close,volume\n2024-01-02 00:00:00,1.0,2.0,0.5,1.5,10.0\n")
     with pytest.raises(ValueError, match="adj_close"):
         read_history_csv(spark, scratch)
+
+
+def test_downloads_with_other_header_names(spark, scratch):
+    write(scratch, "A", "Date,Open,High,Low,Close,Adj Close,Volume,Dividends\n2024-01-02,1.0,2.0,0.5,1.5,1.4,10\n")
+    write(scratch, "B", '\ufeff"date",CLOSE,open,high,low,volume\n2024-01-03 00:00:00,9.5,9.0,10.0,8.0,7\n')
+    got = {r.symbol: tuple(r)[1:] for r in read_history_csv(spark, scratch, optional=("adj_close",)).collect()}
+    assert got == {"A": (datetime(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 1.4, 10.0), "B": (datetime(2024, 1, 3), 9.0, 10.0, 8.0, 9.5, None, 7.0)}
+
+
+def test_a_file_with_unknown_names_beside_a_good_one(spark, scratch):
+    write(scratch, "A", "ts,open,high,low,close,adj_close,volume\n2024-01-02 00:00:00,1.0,2.0,0.5,1.5,,10.0\n")
+    write(scratch, "B", "when,vol,first,top,bottom,last,x\n2024-01-02 00:00:00,60,1.0,2.0,0.5,1.5,1\n")
+    with pytest.raises(ValueError, match="symbol=B.*lacks the columns ts, open"):
+        read_history_csv(spark, scratch)

@@ -4,11 +4,12 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from barworks.jobs import bars, layers, model
-from barworks.ml.model import build_pipeline
+from barworks.ml import backtest
+from barworks.ml.boosting import Setting
+from barworks.ml.model import DEPTH, LEARNING_RATE, TREES, load
 from barworks.operators import features as feat
 from barworks.plans.inputs import Tables
 from barworks.session import WORK_DIR_CONF
@@ -45,6 +46,13 @@ def test_scores_and_forecasts_start_from_the_newest_complete_month(spark, sf, ma
     assert {r.forecast_month for r in made} == {dt.date(2027, 1, 1)}
 
 
+def test_forecasts_are_added_to_the_existing_log(spark, sf, trained, scratch):
+    url = f"jdbc:derby:{scratch}/log;create=true"
+    made = model.price_forecast(spark, sf, url=url).count()
+    log = Tables(spark, sf).raw("forecast_log")
+    assert jdbc.read_table(spark, url, jdbc.FORECAST_TABLE).count() == log.count() + made > made
+
+
 def test_next_month_starts_from_the_newest_month(spark, sf, mart):
     rows = model.next_month_forecast(spark, sf, trees=2).collect()
     prices = {(r.symbol, r.year, r.month): r.avg_adj_close for r in mart.collect()}
@@ -70,17 +78,34 @@ def test_backtest_scores_every_month_that_has_an_earlier_one(spark, sf, mart):
 
 
 def test_backtest_refits_with_the_return_models_settings(spark, sf, monkeypatch):
-    settings = lambda gbt: {p.name: v for p, v in gbt.extractParamMap().items()}
     seen = []
 
-    def fit(self, rows):
-        seen.append(settings(self))
+    def boost(rows, features, label, settings, learn, predict, trees):
+        seen.extend([set(settings), trees])
         raise InterruptedError
 
-    monkeypatch.setattr(GBTRegressor, "fit", fit)
+    monkeypatch.setattr(backtest, "boost", boost)
     with pytest.raises(InterruptedError):
-        model.walk_forward_backtest(spark, sf, months=1)
-    assert seen == [settings(build_pipeline().getStages()[1])]
+        model.walk_forward_backtest(spark, sf)
+    assert seen == [{Setting(DEPTH, LEARNING_RATE)}, TREES]
+
+
+def test_tuned_model_is_saved_apart(spark, sf, trained):
+    before = load(model.run_layout(spark, sf).model).stages[1].toDebugString
+    got = model.tune_boosted_trees(spark, sf, depths=(1, 2), learning_rates=(0.1,), trees=2).collect()
+    assert len(got) == 2 and sum(r.chosen for r in got) == 1
+    tuned = load(model.run_layout(spark, sf).sub("model-tuned")).stages[1]
+    assert tuned.getMaxDepth() == next(r.max_depth for r in got if r.chosen)
+    assert load(model.run_layout(spark, sf).model).stages[1].toDebugString == before
+
+
+def test_symbols_with_training_months_have_models_of_their_own(spark, sf, mart):
+    split = feat.chronological_split(feat.feature_matrix(mart)).groupBy("symbol", "split").count().collect()
+    months = {(r.symbol, r.split): r["count"] for r in split}
+    got = {r.symbol: r for r in model.symbol_models(spark, sf, trees=2).collect()}
+    assert {(s, r.n_train, r.n_test) for s, r in got.items()} == {(s, n, months[s, "test"]) for (s, part), n in months.items() if part == "train"}
+    one, = model.symbol_models(spark, sf, symbols=["KVR.XA"], trees=2).collect()
+    assert one.predicted_return == pytest.approx(got["KVR.XA"].predicted_return)
 
 
 def test_daily_runs_share_the_history_and_the_existing_log(spark, sf, scratch):
@@ -89,8 +114,10 @@ def test_daily_runs_share_the_history_and_the_existing_log(spark, sf, scratch):
     url = f"jdbc:derby:{os.path.join(scratch, 'log')};create=true"
     try:
         every = model.end_to_end(spark, sf, url=url, trees=1).count()
+        saved = load(model.run_layout(spark, sf).model).stages[1].toDebugString
         one = model.end_to_end(spark, sf, symbols=["KVR.XA"], url=url, trees=1)
         assert [r.symbol for r in one.collect()] == ["KVR.XA"] and every > 1
+        assert load(model.run_layout(spark, sf).model).stages[1].toDebugString == saved
         assert [r.symbol for r in jdbc.read_table(spark, url, jdbc.MART_TABLE).select("symbol").distinct().collect()] == ["KVR.XA"]
     finally:
         spark.conf.set(WORK_DIR_CONF, before)
