@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
+from barworks.session import written as written
+
 #: Rows handed to one pass over a batch, so a worker's temporary arrays stay small.
 CHUNK_ROWS = 256
 
@@ -33,22 +35,6 @@ def schema_with(df: DataFrame, drop: tuple[str, ...], added: str) -> StructType:
     return StructType(fields + StructType.fromDDL(added).fields)
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` saved in the cluster's checkpoint folder, so later steps neither repeat nor lose it.
-
-    The folder is the session's ``spark.checkpoint.dir``. Only a local session without one gets
-    a temporary folder.
-    """
-    from barworks.session import work_dir
-
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        work_dir(df.sparkSession)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_dir(df.sparkSession) + "/checkpoints")
-    return df.checkpoint()
-
-
 def text_bytes(column: str = "text"):
     """A text column as UTF-8 bytes, null as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")

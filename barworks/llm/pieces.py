@@ -22,6 +22,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from pyspark.sql import DataFrame, functions as F
 
 from barworks.llm.batches import chunks, schema_with, text_bytes, with_columns
@@ -188,12 +189,21 @@ class PieceEncoder:
         return np.frombuffer(b"".join(out), dtype=np.int32)
 
 
+def is_bpe(model: bytes) -> bool:
+    """Whether a model file says that its scores are merge ranks; other models choose the best-scored pieces."""
+    file = sentencepiece_model_pb2.ModelProto.FromString(model)
+    return file.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE
+
+
 class PieceModel:
     """A SentencePiece model file's encoder and decoder."""
 
-    def __init__(self, path_or_bytes: str | bytes, bpe: bool = True):
-        given = {"model_proto": path_or_bytes} if isinstance(path_or_bytes, bytes) else {"model_file": path_or_bytes}
-        self.file = sentencepiece.SentencePieceProcessor(**given)
+    def __init__(self, path_or_bytes: str | bytes):
+        if isinstance(path_or_bytes, str):
+            with open(path_or_bytes, "rb") as f:
+                path_or_bytes = f.read()
+        self.file = sentencepiece.SentencePieceProcessor(model_proto=path_or_bytes)
+        bpe = is_bpe(path_or_bytes)
         every = range(len(self.file))
         special = lambda i: self.file.is_control(i) or self.file.is_unknown(i) or self.file.is_byte(i) or self.file.is_unused(i)
         byte_ids = [i for i in every if self.file.is_byte(i)]
@@ -215,13 +225,13 @@ class PieceModel:
 
 
 @lru_cache(maxsize=1)
-def _loaded(model: bytes, bpe: bool) -> PieceModel:
+def _loaded(model: bytes) -> PieceModel:
     """The model, kept for a worker's later tasks with all words that it has met."""
-    return PieceModel(model, bpe)
+    return PieceModel(model)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], model: bytes, bpe: bool) -> Iterator[pa.RecordBatch]:
-    pieces = _loaded(model, bpe)
+def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    pieces = _loaded(model)
     for batch in chunks(batches):
         ids, same = [], []
         for value in batch.column("_text"):
@@ -233,18 +243,18 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes, bpe: bool) -> Itera
         yield with_columns(batch, ("_text",), ids=pa.ListArray.from_arrays(sizes, flat), round_trip=pa.array(same))
 
 
-def encode_pieces(docs: DataFrame, model_path: str, bpe: bool = True, text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """All rows of ``docs`` without the text, with ``n_pieces``, ``ids`` and ``round_trip``.
 
     ``round_trip`` says whether decoding the ids gives the text back; a model's normalisation or a
     literal word mark in the text can prevent that. Null and empty texts have no ids. Repeated rows
-    get equal results, and columns named like the results are replaced. ``model_path`` is read on
-    the driver; a model of a few megabytes at most travels with the tasks.
+    get equal results, and columns named like the results are replaced. An empty table gives an
+    empty result. ``model_path`` is read on the driver and says how its pieces are chosen; a model of a few megabytes at most travels with the tasks.
     """
     with open(model_path, "rb") as f:
         model = f.read()
     rows = docs.drop("n_pieces", "ids", "round_trip").withColumn("_text", text_bytes(text)).drop(text)
-    out = rows.mapInArrow(partial(_encode, model=model, bpe=bpe), schema_with(rows, ("_text",), "ids array<int>, round_trip boolean"))
+    out = rows.mapInArrow(partial(_encode, model=model), schema_with(rows, ("_text",), "ids array<int>, round_trip boolean"))
     return out.withColumn("n_pieces", F.size("ids").cast("long"))
 
 
@@ -255,7 +265,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, text: str = "text") -> Da
     rows = encoded.drop(text)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _loaded(model, True)
+        pieces = _loaded(model)
         for batch in chunks(batches):
             texts = [pieces.decode(np.array(ids.as_py() or [], dtype=np.int32)) for ids in batch.column("ids")]
             yield with_columns(batch, ("ids",), **{text: pa.array(texts, pa.string())})

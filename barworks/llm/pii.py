@@ -43,6 +43,8 @@ TOKEN = re.compile(r"[^\W_]+|.", re.DOTALL)
 MAX_TOKENS = 14
 #: Stretches that the field is fitted on, at most.
 SAMPLE_STRETCHES = 400
+#: Characters of a sampled stretch that the field learns from.
+SAMPLE_CHARACTERS = 360
 SLOTS = 1 << 12
 #: Tokens whose segments are scored at a time, which bounds memory on long stretches.
 BLOCK_TOKENS = 2048
@@ -252,20 +254,25 @@ class PersonalDataModel:
         return base, in_order(base + added)
 
 
-def _samples(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+def _samples(batches: Iterator[pa.RecordBatch], most: int, characters: int) -> Iterator[pa.RecordBatch]:
     """A task's ``most`` different stretches with the smallest hashes, with their surroundings."""
     kept: list[tuple[int, str]] = []
     for batch in chunks(batches):
-        found = {text[max(0, a - 40):min(b + 10, a + 360)] for text in batch.column("_text").to_pylist() for a, b in stretches(text)}
+        found = {text[max(0, a - 40):min(b + 10, a + characters)] for text in batch.column("_text").to_pylist() for a, b in stretches(text)}
         kept = nsmallest(most, {*kept, *((xxhash.xxh64_intdigest(t.encode()) >> 1, t) for t in found)})
     yield pa.RecordBatch.from_arrays(
         [pa.array([h for h, _ in kept], pa.int64()), pa.array([t for _, t in kept], pa.string())], names=["hash", "around"])
 
 
-def fit_personal_data(docs: DataFrame, text: str = "text", stretches_: int = SAMPLE_STRETCHES) -> PersonalDataModel:
-    """Fits the random field on up to ``stretches_`` different stretches, chosen by a hash."""
+def fit_personal_data(docs: DataFrame, text: str = "text", stretches_: int = SAMPLE_STRETCHES,
+                      characters: int = SAMPLE_CHARACTERS) -> PersonalDataModel:
+    """Fits the random field on up to ``stretches_`` different stretches, chosen by a hash.
+
+    Of each one, up to ``characters`` characters are learned from; finding reads all of every text.
+    Without stretches, as in an empty table, only patterns are searched for.
+    """
     marked = docs.where(F.col(text).rlike("[0-9@]")).select(F.col(text).cast("string").alias("_text"))
-    around = marked.mapInArrow(partial(_samples, most=stretches_), "hash long, around string").distinct()
+    around = marked.mapInArrow(partial(_samples, most=stretches_, characters=characters), "hash long, around string").distinct()
     rows = [r["around"] for r in around.orderBy("hash", "around").limit(stretches_).collect()]
     weights, cases = np.zeros((SLOTS, len(KINDS) + 1)), []
     for row in rows:

@@ -7,6 +7,7 @@ rule. The order changes the cost, never the verdict: a document is kept if it me
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,8 +19,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 #: Words in a window that counts as repeated.
 WINDOW = 5
-#: Documents on which rules are timed and counted.
-SAMPLE_ROWS = 500
+#: Documents on which rules are timed and counted, and how often each is judged for the timing.
+SAMPLE_ROWS, REPEATS = 500, 32
+#: Shortest time that tells rules apart; what takes less is free.
+LEAST_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -108,16 +111,29 @@ def measured(name: str) -> Column:
     return F.col("_m")[name]
 
 
+def _cost(seconds: float, idle: float) -> float:
+    """A rule's time without the job's own, as a power of two, so that small differences between runs don't count."""
+    return 2.0 ** round(math.log2(max(seconds - idle, LEAST_SECONDS)))
+
+
 def rank_rules(sample: DataFrame, rules: Sequence[Rule] = RULES) -> list[RuleStats]:
-    """Rules by rejections per second on ``sample``, a table that ``measures`` made; ties by name."""
+    """Rules by rejections per second on ``sample``, a table that ``measures`` made; ties by name.
+
+    The sample is judged many times over, so that a rule's own work outweighs what any job takes.
+    """
     sample = sample.select("_m").persist()
     try:
-        sample.count()
-        stats = []
-        for rule in rules:
+        many = sample.withColumn("_time", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+        def timed(fails: Column) -> tuple[float, float]:
             began = time.perf_counter()
-            share = sample.agg(F.avg((~rule.passes(measured)).cast("double"))).first()[0]
-            stats.append(RuleStats(rule, time.perf_counter() - began, share or 0.0))
+            share = many.agg(F.avg(fails.cast("double"))).first()[0]
+            return time.perf_counter() - began, share or 0.0
+
+        # The first job also fills the cache and warms up; the second is what a job takes without a rule.
+        idle = [timed(F.col("_time") < 0)[0] for _ in range(2)][1]
+        found = [(rule, *timed(~rule.passes(measured))) for rule in rules]
+        stats = [RuleStats(rule, _cost(seconds, idle), share) for rule, seconds, share in found]
         return sorted(stats, key=lambda s: (-s.worth, s.rule.name))
     finally:
         sample.unpersist()

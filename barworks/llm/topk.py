@@ -8,17 +8,14 @@ The vectors that might belong there are then scored exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from barworks.llm.batches import written
+from barworks.llm.meeting import block_of, integers, matrix, meet, whole_range, whole_vector
 
 BLOCK_VECTORS = 16_384
-BLOCK_QUERIES = 512
 #: Impact levels of a dimension.
 LEVELS = 32
 #: Segments read between two looks at the stopping rule.
@@ -81,48 +78,22 @@ class ImpactIndex:
         return possible, self.vectors[possible] @ query
 
 
-def _matrix(batch: pa.RecordBatch | pa.Table, dims: int) -> np.ndarray:
-    out = np.zeros((len(batch), dims), dtype=np.int64)
-    lists = batch["_v"]
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    size = pc.list_value_length(lists).to_numpy()
-    row = np.repeat(np.arange(len(size)), size)
-    column = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-    out[row, column] = lists.flatten().to_numpy()
-    return out
-
-
-def _packed(dims: int, number: str):
-    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        ids = rows["_id"].to_numpy(zero_copy_only=False).astype(np.int64)
-        return pa.table({"block": [key[0].as_py()], "ids": [ids.tobytes()],
-                         "vectors": [_matrix(rows, dims).astype(number).tobytes()]})
-
-    return pack
-
-
-def _searched(k: int, number: str):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, queries = (np.frombuffer(row[c], np.int64) for c in ("ids", "q_ids"))
-                vectors = np.frombuffer(row["vectors"], number).reshape(len(ids), -1).astype(np.int64)
-                asked = np.frombuffer(row["q_vectors"], number).reshape(len(queries), -1).astype(np.int64)
-                index, found = ImpactIndex(vectors), []
-                for i, query in enumerate(asked):
-                    at, score = index.search(query, k)
-                    best = np.lexsort((ids[at], -score))[:k]
-                    found.append((np.full(len(best), queries[i]), ids[at][best], score[best]))
-                columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns, names=["_query", "vec_id", "score"])
-
-    return search
+def _searched(k: int, dims: int):
+    """The best ``k`` of a block's rows for each query, without the query's own row."""
 
+    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64),) * 3]
+        if len(block):
+            rows, ids, index = block["_row"].to_numpy(), block["_id"].to_numpy(), ImpactIndex(matrix(block["_v"], dims))
+            for own, query in zip(asked["_row"].to_numpy(), matrix(asked["_v"], dims)):
+                at, score = index.search(query, k + 1)
+                other = rows[at] != own
+                at, score = at[other], score[other]
+                best = np.lexsort((ids[at], -score))[:k]
+                found.append((np.full(len(best), own), ids[at][best], score[best]))
+        return pa.table(dict(zip(("_query", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
-def _blocks(rows: DataFrame, size: int, dims: int, number: str) -> tuple[DataFrame, int]:
-    blocks = -(-rows.count() // size)
-    dealt = rows.withColumn("_block", F.pmod("_row", F.lit(max(1, blocks))))
-    return dealt.groupBy("_block").applyInArrow(_packed(dims, number), "block long, ids binary, vectors binary"), blocks
+    return search
 
 
 def exact_top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFrame:
@@ -133,34 +104,17 @@ def exact_top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> D
     filled up with zeros. Ties go to the smaller id. A repeated row is a candidate for its copies
     and, as a query, has its own result rows. Returns query_id, rank (from 1), vec_id and score.
 
-    Queries are matched with all vectors in blocks, so no task holds more than one block of each.
+    The vectors are dealt out once; each block of them gets the queries.
     """
-    whole = F.col("embedding").isNotNull() & ~F.exists(
-        "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.col("vec_id").isNotNull()
-    rows = written(vectors.where(whole).select(
+    rows = written(vectors.where(whole_vector() & F.col("vec_id").isNotNull()).select(
         F.monotonically_increasing_id().alias("_row"), F.col("vec_id").cast("long").alias("_id"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("_v"),
-        F.coalesce(is_query, F.lit(False)).alias("_asks"),
-    ))
-    largest = F.array_max(F.transform("_v", lambda x: F.greatest(x, -x - 1)))
-    dims, most = rows.agg(F.max(F.size("_v")), F.max(largest)).first()
-    dims, number = dims or 1, "int32" if (most or 0) < 1 << 31 else "int64"
-    # Row numbers count up within a partition only, so blocks are dealt by their hash.
-    rows = rows.withColumn("_row", F.xxhash64("_row"))
-    index, blocks = _blocks(rows, BLOCK_VECTORS, dims, number)
-    asking = written(rows.where("_asks").withColumn("_query", F.monotonically_increasing_id()))
-    asked, _ = _blocks(asking.select("_row", F.col("_query").alias("_id"), "_v"), BLOCK_QUERIES, dims, number)
-    asked = asked.select(F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, blocks) - 1).cast("long"))).alias("block"))
-    # One more than k, as the query finds itself.
-    met = asked.join(index, "block").repartition("block", F.xxhash64("q_ids"))
-    found = met.select("ids", "vectors", "q_ids", "q_vectors").mapInArrow(_searched(k + 1, number), "_query long, vec_id long, score long")
+        integers(scale=scale).alias("_v"), F.coalesce(is_query, F.lit(False)).alias("_asks")))
+    dims, _ = whole_range(rows)
+    block, blocks = block_of(rows, BLOCK_VECTORS)
+    asked = rows.where("_asks")
+    found = meet(rows.select("_row", "_id", "_v", block.alias("_block")), blocks, asked.select("_row", "_v"),
+                 _searched(k, dims), "_query long, vec_id long, score long")
     best = Window.partitionBy("_query").orderBy(F.desc("score"), "vec_id")
-    top = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
-    own = asking.select("_query", F.col("_id").alias("query_id"), F.aggregate(
-        "_v", F.lit(0).cast("long"), lambda s, x: s + x * x).alias("_norm"))
-    joined = top.join(own, "_query").withColumn("_self", (F.col("vec_id") == F.col("query_id")) & (F.col("score") == F.col("_norm")))
-    # The query's own row is left out once; if it isn't among the rows, the last one is too many.
-    own_rank = F.min(F.when(F.col("_self"), F.col("rank"))).over(Window.partitionBy("_query"))
-    kept = joined.withColumn("_own", F.coalesce(own_rank, F.lit(k + 1))).where("rank <> _own")
-    return kept.select("query_id", (F.col("rank") - (F.col("rank") > F.col("_own")).cast("int")).cast("int").alias("rank"), "vec_id", "score")
+    top = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return top.join(asked.select(F.col("_row").alias("_query"), F.col("_id").alias("query_id")), "_query").select(
+        "query_id", "rank", "vec_id", "score")

@@ -107,7 +107,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tex
     Labels are chosen by a hash of their id before texts are looked up, so reruns agree, texts
     aren't shuffled, and what is broadcast has at most ``sample_docs`` rows. Rows with a null id or
     label are left out. If ids repeat, there are still no more than ``sample_docs`` texts.
-    A category whose sample has a single class gets that class's probability everywhere.
+    A category whose sample has a single class gets that class's probability everywhere. Without any
+    documents there is nothing to score, and the model has no stems; documents without labels are an error.
     """
     rows = labels.where(" and ".join(f"`{c}` is not null" for c in (doc_id, *categories)))
     chosen = (
@@ -119,8 +120,12 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tex
     table = sample.mapInArrow(_sampled_stems, schema_with(sample, ("_text",), "stems array<long>, shares array<float>"))
     table = table.orderBy("_order", "_tie", *categories).limit(sample_docs).toArrow().combine_chunks()
     n = len(table)
-    if not n:
+    if not n and not docs.isEmpty():
         raise ValueError("there are no labelled documents to fit on")
+    if not n:
+        x = _features(np.zeros((1, 0), np.float32))
+        models = [fit_logistic(np.c_[x, np.zeros((1, i))].astype(np.float32), np.zeros(1, np.float32)) for i in range(len(categories))]
+        return ChainModel(tuple(categories), np.array([], np.int64), models)
     order = np.argsort(table["_order"].to_numpy(), kind="stable")
     lists = table["stems"].combine_chunks()
     row = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy()))

@@ -5,6 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from barworks.llm import queries
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -37,6 +38,21 @@ def test_one_document_of_each_group_stays(spark, tables, odd_docs):
     assert [r.doc_id for r in kept if not r.text] == [3]
 
 
+def test_rows_that_differ_only_in_where_a_null_is(spark, tables):
+    rows = [(None, "some words", None, "a", None), (None, None, "some words", "a", None), (None, "x y", None, "en", 1), (None, "x y", "en", None, 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert docs.select(corpus_pipeline._row_key(docs)).distinct().count() == 4
+    assert sorted(map(str, corpus_pipeline.drop_near_duplicates(spark, docs, tables).select("text").collect())) == [
+        "Row(text='some words')", "Row(text='x y')", "Row(text=None)"]
+
+
+def test_no_documents_at_all(spark, odd_docs, scratch):
+    for name, table in (("documents", odd_docs), ("labels", spark.createDataFrame([], "doc_id long, quality int, toxic int"))):
+        table.limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert queries.toxic_documents(spark, scratch).collect() == []
+    assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
 def test_mix_takes_no_document_more_than_twice(spark, tables, odd_docs):
     mixed = corpus_pipeline.mix(spark, odd_docs.where("doc_id is not null"), tables).groupBy("doc_id").count()
     assert all(r["count"] <= (4 if r.doc_id == 2 else 2) for r in mixed.collect())

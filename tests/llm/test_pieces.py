@@ -6,6 +6,7 @@ import random
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from barworks.llm.pieces import PieceEncoder, PieceModel, decode_pieces, encode_pieces
 
@@ -60,3 +61,25 @@ def test_round_trip(as_frame, corpus, model_path):
             assert r.text == (r.own or "")
     assert sum(r.round_trip for r in rows) >= len(rows) - 10
     assert encode_pieces(as_frame([]), model_path).collect() == []
+
+
+def test_the_model_file_says_how_pieces_are_chosen(spark, as_frame, scratch):
+    """A unigram model made up here, against the library's own encoder."""
+    made = sentencepiece_model_pb2.ModelProto()
+    made.trainer_spec.model_type = made.trainer_spec.UNIGRAM
+    made.normalizer_spec.add_dummy_prefix = made.normalizer_spec.escape_whitespaces = True
+    kinds = made.SentencePiece
+    rng = random.Random(8)
+    names = {"".join(rng.choices("ab\u2581", k=rng.randrange(1, 5))) for _ in range(40)} | set("ab\u2581")
+    for name, kind in [("<unk>", kinds.UNKNOWN), *((n, kinds.NORMAL) for n in sorted(names))]:
+        made.pieces.add(piece=name, score=-rng.random() * 5 * len(name) if kind == kinds.NORMAL else 0, type=kind)
+    path = f"{scratch}/unigram.model"
+    with open(path, "wb") as f:
+        f.write(made.SerializeToString())
+    own = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["".join(rng.choices("ab ", k=30)) for _ in range(50)]
+    got = {r.doc_id: r.ids for r in encode_pieces(as_frame(list(enumerate(texts))), path).collect()}
+    # The same pieces in another order score alike.
+    total = lambda ids: round(sum(own.get_score(i) for i in ids), 4)
+    assert {i: total(ids) for i, ids in got.items()} == {i: total(own.encode(t)) for i, t in enumerate(texts)}
+    assert [own.decode(got[i]) for i in range(50)] == [own.decode(own.encode(t)) for t in texts]

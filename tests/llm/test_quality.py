@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from barworks.llm.quality import RULES, cascade, judge_quality, measured, measures, rank_rules
+from barworks.llm.quality import RULES, Rule, cascade, judge_quality, measured, measures, rank_rules
 
 
 def plain_measures(text):
@@ -37,6 +37,15 @@ def test_order_changes_no_verdict(as_frame, corpus):
     assert [s.worth for s in ranked] == sorted((s.worth for s in ranked), reverse=True)
 
 
+def test_costly_rules_come_after_cheap_ones_that_reject_as_many(as_frame):
+    """In the same order in every run, though their names would have it the other way round."""
+    table = measures(as_frame([(i, "river boat " * 2000) for i in range(60)]))
+    costly = Rule("a", lambda m: F.regexp_count(m("text"), F.lit("(r|b)[a-z]*(r|t) ")) < 10)
+    cheap = Rule("b", lambda m: m("n_words") < 10)
+    for _ in range(2):
+        assert [s.rule.name for s in rank_rules(table, (costly, cheap))] == ["b", "a"]
+
+
 def test_plain_prose_passes_and_junk_fails(as_frame):
     prose = "The river runs past the old mill, where a few boats wait for the morning tide to turn again."
     junk = "$$$ win *** now ### free %%% cash &&& click ||| here <<< fast >>> bonus $$$ prize"

@@ -26,7 +26,6 @@ def plain_top(rows, k):
 
 def test_search(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK_VECTORS", 100)
-    monkeypatch.setattr(topk, "BLOCK_QUERIES", 7)
     rng = random.Random(3)
     vector = lambda: [float(np.float32(rng.gauss(0, 1))) for _ in range(12)]
     rows = [(i, vector()) for i in range(500)]
