@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from barworks.llm.mixing import mix_sources
 from barworks.llm.pieces import encode_pieces
@@ -22,14 +22,14 @@ from barworks.session import work_dir
 
 
 def _row_key(docs: DataFrame) -> Column:
-    """A hash that only equal rows share."""
-    return F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))
+    """128 bits that only equal rows share. A hash skips nulls, so it is told where they are."""
+    values = [v for c in docs.columns for v in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    return F.concat(*(F.hex(F.xxhash64(F.lit(seed), *values)) for seed in (1, 2)))
 
 
-def _numbered(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``docs`` joined with ``chosen`` on ``_row``; ``_copy`` numbers equal rows from 1."""
-    joined = docs.withColumn("_row", _row_key(docs)).join(chosen, "_row")
-    return joined.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+def _different(docs: DataFrame) -> DataFrame:
+    """Each different row once, as ``_doc`` beside its ``_row``. Copies are put together before the exchange."""
+    return docs.groupBy(_row_key(docs).alias("_row")).agg(F.first(F.struct(*(f"`{c}`" for c in docs.columns))).alias("_doc"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     """One document of each group of near duplicates: the one with the smallest id."""
     groups = near_duplicates(docs.select("doc_id", "text", _row_key(docs).alias("_row")))
     first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    return _numbered(docs, first.select("first._row")).where("_copy = 1").select(docs.columns)
+    return _different(docs).join(first.select("first._row"), "_row", "left_semi").select("_doc.*")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -54,11 +54,9 @@ def mask_private(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the source mix takes it: up to twice, or not at all."""
     mixed = mix_sources(docs.select("doc_id", "source", "text", _row_key(docs).alias("_row")))
-    copies = mixed.groupBy("_row").agg(F.sum("copies").alias("_all"), F.count("*").alias("_rows"))
-    # Equal rows share their copies evenly.
-    own = F.expr("_all div _rows") + (F.col("_copy") <= F.col("_all") % F.col("_rows")).cast("long")
-    taken = _numbered(docs, copies.where("_all > 0")).withColumn("_times", own).where("_times > 0")
-    return taken.withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).select(docs.columns)
+    taken = mixed.groupBy("_row").agg(F.sum("copies").alias("_times")).where("_times > 0")
+    times = F.explode(F.sequence(F.lit(1).cast("long"), "_times"))
+    return _different(docs).join(taken, "_row").withColumn("_time", times).select("_doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -46,3 +46,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     history_scan = [line for line in text.splitlines() if "bar_history" in line][0]
     assert "adj_close" not in history_scan.split("ReadSchema")[-1]
     assert "PushedFilters: [IsNotNull(ts)]" in history_scan
+
+
+def test_each_message_is_parsed_once(spark, sf001):
+    text = messages.topic_monthly_mart(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json") == 1
