@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barworks.jobs.bars import DEFAULT_CUTOFF
 from barworks.jobs.messages import topic_bars
-from barworks.operators import consolidation, market, restatements, strategy
+from barworks.operators import candles, consolidation, market, momentum, restatements, strategy, versions
 from barworks.plans.inputs import Tables
 from barworks.plans.layout import layout_for
 from barworks.sources.wide import flatten_quotes
@@ -50,3 +50,19 @@ def stream_band_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for newly published closes outside the bands known from the symbol's earlier bars."""
     layout = layout_for(spark, tables_dir, ["bar_history", "bar_topic", "landed_bars"])
     return alerts.stream_band_alerts(spark, layout, Tables(spark, tables_dir).core(), table_glob(tables_dir, "bar_topic"))
+
+
+def price_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly, monthly, quarterly and yearly candles of every symbol."""
+    return candles.price_candles(Tables(spark, tables_dir).core())
+
+
+def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every bar with the time span in which it was the known one."""
+    t = Tables(spark, tables_dir)
+    return versions.bar_versions(t.history(), t.cast())
+
+
+def momentum_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponential averages, MACD, RSI and average true range beside each kept bar."""
+    return momentum.momentum_indicators(Tables(spark, tables_dir).core())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from barworks import schemas
-from barworks.jobs.bars_sql import CORE_CTES, MART_CTES
+from barworks.jobs.bars_sql import ARRIVALS_CTE, CAST_BARS_CTE, CORE_CTES, MART_CTES, _round
 from barworks.jobs.messages_sql import DECODED_CTE, FLATTEN_CTE
 
 MARKET_CTE = """
@@ -78,3 +78,25 @@ SELECT * FROM (
          c.trade_date AS reference_date, c.upper_band, c.lower_band
   FROM (SELECT DISTINCT symbol, trade_date, close FROM decoded WHERE status = 'ok' AND close IS NOT NULL) m
   ASOF JOIN core c ON m.symbol = c.symbol AND m.trade_date > c.trade_date) WHERE side IS NOT NULL"""
+
+PRICE_CANDLES_SQL = CORE_CTES + f""",
+periods AS (
+  SELECT c.*, period, CAST(date_trunc(period, trade_date) AS DATE) AS period_start
+  FROM core c CROSS JOIN (SELECT unnest(['week', 'month', 'quarter', 'year']) AS period)),
+candles AS (
+  SELECT symbol, period, period_start, arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low,
+         arg_max(close, trade_date) AS close, sum(volume) AS volume, count(*) AS bars
+  FROM periods GROUP BY ALL),
+followed AS (SELECT *, lag(close) OVER (PARTITION BY symbol, period ORDER BY period_start) AS before FROM candles)
+SELECT * EXCLUDE (before), {_round('(close / nullif(before, 0) - 1) * 100', 4)} AS return_pct FROM followed"""
+
+BAR_VERSIONS_SQL = "WITH" + CAST_BARS_CTE + "," + ARRIVALS_CTE + """,
+landings AS (
+  SELECT *, [open, high, low, close, adj_close, volume] AS v FROM arrivals
+  QUALIFY row_number() OVER (PARTITION BY symbol, ts, side, landed_at ORDER BY batch_id DESC, line_no DESC) = 1),
+changed AS (
+  SELECT * FROM landings WINDOW w AS (PARTITION BY symbol, ts ORDER BY side, landed_at)
+  QUALIFY row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w)
+SELECT symbol, ts, CAST(row_number() OVER w AS INTEGER) AS version, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to,
+       open, high, low, close, adj_close, volume
+FROM changed WINDOW w AS (PARTITION BY symbol, ts ORDER BY side, landed_at)"""

@@ -32,7 +32,8 @@ def write_by_month(df: DataFrame, root: str, batch_id: int | None = None) -> Non
     """
     parts = {"landing_month": _month()} | ({} if batch_id is None else {"batch": F.lit(batch_id)})
     (
-        df.withColumns(parts).repartition("landing_month").write.mode("overwrite")
+        # Large months are split over tasks, by their size, and small ones share one.
+        df.withColumns(parts).hint("rebalance", F.col("landing_month")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(root)
     )
 

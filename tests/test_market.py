@@ -7,12 +7,14 @@ import pytest
 
 from barworks.jobs import bars, market, market_sql
 from barworks.operators.market import daily_market_summary, symbol_risk_profile
+from barworks.operators.versions import known_at
 from barworks.plans.inputs import Tables
 from barworks.plans.layout import Layout
 from barworks.streaming.alerts import stream_band_alerts
 from compare import duckdb_result, mismatches
 
-JOBS = ["daily_market_summary", "symbol_risk_profile", "mart_restatements", "consolidated_history", "stream_band_alerts"]
+JOBS = ["daily_market_summary", "symbol_risk_profile", "mart_restatements", "consolidated_history", "stream_band_alerts",
+        "price_candles", "bar_versions"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -79,3 +81,44 @@ def test_alerts_do_not_depend_on_batches(spark, sf001, scratch):
     assert sorted(map(tuple, stream(max_files_per_trigger=1, bucket_bars=2000).collect())) == want
     t.raw("bar_topic").limit(50).write.mode("append").parquet(f"{scratch}/topic")
     assert sorted(map(tuple, stream().collect())) == want
+
+
+def test_versions_give_any_past_state(spark, sf001):
+    versions = market.bar_versions(spark, sf001).persist()
+    for moment, want in (("2024-01-01 00:00:00", bars.history_as_of(spark, sf001)), ("2100-01-01 00:00:00", bars.upsert_history(spark, sf001))):
+        known = known_at(versions, moment)
+        assert known.count() == want.count() and known.exceptAll(want).isEmpty()
+    versions.unpersist()
+
+
+def plain_momentum(rows):
+    """The averages bar by bar, for one symbol's bars in order."""
+    fast = slow = signal = None
+    gains, losses, ranges, before = [], [], [], None
+    mean = lambda old, values: None if len(values) < 14 else sum(values) / 14 if len(values) == 14 else old + (values[-1] - old) / 14
+    gain = loss = span = None
+    for r in rows:
+        fast = r.close if fast is None else fast + 2 / 13 * (r.close - fast)
+        slow = r.close if slow is None else slow + 2 / 27 * (r.close - slow)
+        signal = fast - slow if signal is None else signal + (fast - slow - signal) / 5
+        ranges.append(max([abs(r.high - r.low)] + ([abs(r.high - before), abs(r.low - before)] if before is not None else [])))
+        span = mean(span, ranges)
+        if before is not None:
+            gains.append(max(0, r.close - before))
+            losses.append(max(0, before - r.close))
+            gain, loss = mean(gain, gains), mean(loss, losses)
+        before = r.close
+        rsi = 100 * gain / (gain + loss) if gain is not None and gain + loss else None
+        yield (r.symbol, r.trade_date), (fast, slow, fast - slow, signal, rsi, span)
+
+
+def test_momentum(spark, sf001):
+    by_symbol = {}
+    for r in bars.core_bars(spark, sf001).orderBy("symbol", "trade_date").collect():
+        by_symbol.setdefault(r.symbol, []).append(r)
+    want = dict(pair for rows in by_symbol.values() for pair in plain_momentum(rows))
+    got = {(r.symbol, r.trade_date): tuple(r)[2:] for r in market.momentum_indicators(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        for a, b in zip(got[key], values):
+            assert (a is None) == (b is None) and (a is None or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9 * values[1])), (key, got[key], values)
