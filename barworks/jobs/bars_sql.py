@@ -209,3 +209,18 @@ UNION ALL
 SELECT symbol, ts, open, high, low, close, adj_close, volume FROM cast_bars"""
 
 SORT_HISTORY_SQL = UPSERT_HISTORY_SQL
+
+
+def _release(number: int, cutoff: str | None) -> str:
+    known = "" if cutoff is None else f" AND landed_at <= TIMESTAMP '{cutoff}'"
+    ctes = MART_CTES.replace("FROM cast_bars WHERE ts IS NOT NULL)", f"FROM cast_bars WHERE ts IS NOT NULL{known})")
+    at = "NULL" if cutoff is None else f"TIMESTAMP '{cutoff}'"
+    return f"""SELECT CAST({number} AS INTEGER) AS release, layer, CAST({at} AS TIMESTAMP) AS cutoff, row_count, latest_date, {cutoff is None} AS is_current
+FROM ({ctes}
+SELECT 'history' AS layer, count(*) AS row_count, CAST(max(ts) AS DATE) AS latest_date FROM merged
+UNION ALL SELECT 'core', count(*), max(trade_date) FROM core
+UNION ALL SELECT 'mart', count(*), max(last_date) FROM mart)"""
+
+
+PUBLISH_RELEASES_SQL = "\nUNION ALL\n".join(
+    _release(n, c) for n, c in enumerate(("2024-01-01 00:00:00", "2025-01-01 00:00:00", "2026-01-01 00:00:00", None), 1))
