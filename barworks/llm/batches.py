@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from barworks.session import written as written
-
 #: Rows handed to one pass over a batch, so a worker's temporary arrays stay small.
 CHUNK_ROWS = 256
 

@@ -19,9 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from barworks.llm.batches import chunks, text_bytes, written
+from barworks.llm.batches import chunks, text_bytes
 from barworks.llm.meeting import meet
-from barworks.session import work_dir
+from barworks.session import work_dir, written
 
 #: Postings in a block of documents.
 BLOCK_POSTINGS = 1 << 20

@@ -16,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from barworks.llm.batches import written
 from barworks.llm.meeting import best_of, integers, matrix, meet, whole_range, whole_vector
-from barworks.session import work_dir
+from barworks.session import work_dir, written
 
 #: Vectors in a block, and in the run of blocks that one task holds.
 BLOCK_VECTORS, RUN_VECTORS = 256, 8192

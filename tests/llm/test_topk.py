@@ -1,7 +1,6 @@
 """Exact top-k search against scoring every pair."""
 
 import random
-from collections import defaultdict
 from math import floor
 
 import numpy as np
