@@ -11,9 +11,9 @@ import argparse
 import inspect
 import sys
 
-from barworks.jobs import bars, features, layers, messages, model, reports, streams
+from barworks.jobs import bars, features, layers, market, messages, model, reports, streams
 
-MODULES = (bars, layers, features, model, reports, messages, streams)
+MODULES = (bars, layers, features, model, reports, messages, streams, market)
 
 
 def is_job(value, module) -> bool:
@@ -28,7 +28,7 @@ def is_job(value, module) -> bool:
 
 def find_job(name: str):
     """The job called ``name``; the layer-writing variant wins over the planned one."""
-    for module in (layers, model, streams, messages, reports, features, bars):
+    for module in (layers, model, streams, messages, reports, features, bars, market):
         job = getattr(module, name, None)
         if not name.startswith("_") and is_job(job, module):
             return job
