@@ -98,15 +98,3 @@ def fold_deltas(history: DataFrame, deltas: DataFrame, through_day=None) -> Data
 def union_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """History with a batch appended, columns aligned by name; columns a side lacks are null."""
     return history.unionByName(batch, allowMissingColumns=True)
-
-
-def overlay_history(base: DataFrame, newer: DataFrame) -> DataFrame:
-    """Stored history where rows of ``newer`` replace rows of ``base`` with the same (symbol, ts).
-
-    Used when a previous merge result exists: it holds the newest known bars, while the base
-    still supplies symbols the previous merge did not cover.
-    """
-    tagged = clean_history(base).withColumn("_gen", F.lit(0)).unionByName(
-        clean_history(newer).withColumn("_gen", F.lit(1))
-    )
-    return keep_last_by(tagged, ["symbol", "ts"], ["_gen"], _VALUES).select(*schemas.HISTORY_COLUMNS)

@@ -20,12 +20,12 @@ from barworks.operators import features as feat
 from barworks.operators.forecast import price_forecast
 from barworks.operators.indicators import business_layer, core_layer
 from barworks.operators.mart import monthly_mart, require_rows
-from barworks.operators.merge import dedup_by_date, overlay_history, upsert_history
+from barworks.operators.merge import dedup_by_date
 from barworks.plans.layout import Layout
+from barworks.plans.stored_history import StoredHistory
 from barworks.sinks import jdbc
 from barworks.sinks.layers import LayerAudit, read_layer, write_layer
 from barworks.sinks.staging import staging_sink
-from barworks.sources.history import latest_version_path, next_version_path, read_history_file
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ class RunReport:
     """What a run wrote: audits per layer, model metrics and the appended forecasts."""
 
     audits: dict[str, LayerAudit] = field(default_factory=dict)
-    history_path: str | None = None
+    history_version: int | None = None
     metrics: DataFrame | None = None
     forecasts: DataFrame | None = None
 
@@ -47,19 +47,16 @@ def restrict(df: DataFrame, symbols) -> DataFrame:
     return df.where(F.upper(F.trim("symbol")).isin(wanted))
 
 
-def merge_into_history(spark: SparkSession, layout: Layout, base_history: DataFrame, cast: DataFrame,
-                       version: int | None = None) -> tuple[str, LayerAudit]:
-    """Upserts typed landed lines into the newest stored history and writes a new version.
+def merge_into_history(spark: SparkSession, layout: Layout, base_history: DataFrame,
+                       cast: DataFrame) -> tuple[int, LayerAudit]:
+    """Merges typed landed lines into the stored history as a new version; returns its number.
 
-    The newest stored version overlays ``base_history`` (its rows win for the bars it holds;
-    the base still supplies symbols it does not cover). The new version never overwrites the
-    one being read; rows are stored sorted by (symbol, ts).
+    ``base_history`` supplies the bars known before any landed file. Only what the newest version
+    hasn't merged yet is written.
     """
-    prev_path = latest_version_path(spark, layout.history)
-    prev = overlay_history(base_history, read_history_file(spark, prev_path)) if prev_path else base_history
-    merged = upsert_history(prev, cast).orderBy("symbol", "ts")
-    path = next_version_path(spark, layout.history, version)
-    return path, write_layer(merged, path, date_col="ts")
+    stored = StoredHistory(spark, layout.history)
+    version = stored.merge(base_history, cast)
+    return version, stored.audit(version)
 
 
 def build_core(spark: SparkSession, staging_path: str, core_path: str) -> LayerAudit:
@@ -86,9 +83,8 @@ def build_layers(spark: SparkSession, layout: Layout, base_history: DataFrame, c
     The stored history keeps every symbol; the layers after it hold the given ones (default all).
     """
     report = RunReport()
-    path, audit = merge_into_history(spark, layout, base_history, cast)
-    report.history_path, report.audits["history"] = path, audit
-    merged = restrict(read_layer(spark, path, "history"), symbols)
+    report.history_version, report.audits["history"] = merge_into_history(spark, layout, base_history, cast)
+    merged = restrict(StoredHistory(spark, layout.history).read(report.history_version), symbols)
     staged = staging_sink(merged, layout.staging)
     if staged is None:
         raise ValueError("history is empty: no bars to stage")

@@ -18,7 +18,7 @@ class Layout:
 
     @property
     def history(self) -> str:
-        return f"{self.root}/history"
+        return f"{self.root}/bar-history"
 
     @property
     def staging(self) -> str:

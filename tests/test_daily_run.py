@@ -10,8 +10,8 @@ from barworks.operators.merge import fold_deltas, landing_day_deltas, upsert_his
 from barworks.plans import daily_run
 from barworks.plans.inputs import Tables
 from barworks.plans.layout import Layout
+from barworks.plans.stored_history import StoredHistory
 from barworks.sinks import jdbc
-from barworks.sources.history import version_numbers
 from compare import duckdb_result, mismatches
 
 
@@ -20,8 +20,9 @@ def test_history_versions_never_overwrite_their_input(spark, data_root, scratch)
     layout = Layout(os.path.join(scratch, "run"))
     first, _ = daily_run.merge_into_history(spark, layout, t.history(), t.cast())
     second, _ = daily_run.merge_into_history(spark, layout, t.history(), t.cast())
-    assert first != second and version_numbers(spark, layout.history) == [0, 1]
-    a, b = spark.read.parquet(first), spark.read.parquet(second)
+    stored = StoredHistory(spark, layout.history)
+    assert (first, second) == (0, 1) and stored.versions() == [0, 1]
+    a, b = stored.read(first), stored.read(second)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -62,7 +63,7 @@ def test_later_run_for_other_symbols_keeps_their_stored_history(spark, data_root
     layout = Layout(os.path.join(scratch, "run"))
     only_a = daily_run.restrict(t.history(), ["KVR.XA"])
     daily_run.merge_into_history(spark, layout, only_a, daily_run.restrict(t.cast(), ["KVR.XA"]))
-    path, _ = daily_run.merge_into_history(spark, layout, t.history(), t.cast())
-    got = spark.read.parquet(path)
+    version, _ = daily_run.merge_into_history(spark, layout, t.history(), t.cast())
+    got = StoredHistory(spark, layout.history).read(version)
     want = upsert_history(t.history(), t.cast())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
