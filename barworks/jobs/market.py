@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barworks.jobs.bars import DEFAULT_CUTOFF
 from barworks.jobs.messages import topic_bars
-from barworks.operators import candles, consolidation, market, momentum, restatements, strategy, versions
+from barworks.operators import candles, consolidation, correlation, market, momentum, restatements, strategy, versions
 from barworks.plans.inputs import Tables
 from barworks.plans.layout import layout_for
 from barworks.sources.wide import flatten_quotes
@@ -66,3 +66,8 @@ def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def momentum_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exponential averages, MACD, RSI and average true range beside each kept bar."""
     return momentum.momentum_indicators(Tables(spark, tables_dir).core())
+
+
+def correlated_symbols(spark: SparkSession, tables_dir: str, min_days: int = 60, peers: int = 5) -> DataFrame:
+    """For each symbol, the symbols whose daily returns move most closely with its own."""
+    return correlation.correlated_symbols(Tables(spark, tables_dir).core(), min_days, peers)

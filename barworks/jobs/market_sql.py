@@ -100,3 +100,14 @@ changed AS (
 SELECT symbol, ts, CAST(row_number() OVER w AS INTEGER) AS version, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to,
        open, high, low, close, adj_close, volume
 FROM changed WINDOW w AS (PARTITION BY symbol, ts ORDER BY side, landed_at)"""
+
+CORRELATED_SYMBOLS_SQL = CORE_CTES + """,
+pairs AS (
+  SELECT a.symbol, b.symbol AS peer, count(*) AS common_days, round(corr(a.log_return, b.log_return), 9) AS correlation
+  FROM core a JOIN core b ON a.trade_date = b.trade_date AND a.symbol <> b.symbol
+  WHERE a.log_return IS NOT NULL AND b.log_return IS NOT NULL
+  GROUP BY a.symbol, b.symbol
+  HAVING count(*) >= 60 AND min(a.log_return) < max(a.log_return) AND min(b.log_return) < max(b.log_return))
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS INTEGER) AS rank,
+       peer, common_days, correlation
+FROM pairs QUALIFY rank <= 5"""

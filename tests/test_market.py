@@ -14,7 +14,7 @@ from barworks.streaming.alerts import stream_band_alerts
 from compare import duckdb_result, mismatches
 
 JOBS = ["daily_market_summary", "symbol_risk_profile", "mart_restatements", "consolidated_history", "stream_band_alerts",
-        "price_candles", "bar_versions"]
+        "price_candles", "bar_versions", "correlated_symbols"]
 
 
 @pytest.mark.parametrize("name", JOBS)
