@@ -6,8 +6,8 @@ stored history (batch -1); then every micro-batch
 1. reduces its typed lines to the last arrival per (symbol, ts) and appends them to the log as
    the batch's own folder, split by bucket;
 2. finds each symbol's earliest changed date and recomputes core, business and the monthly mart
-   from there on. The 19 bars before that date and their running log return are read from the
-   stored core layer, so a day's files cost a day's work, not a rebuild;
+   from there on. They go on from a small table with each symbol's last bars, so a day's files cost
+   a day's work, not a rebuild. Stored core rows are read only for symbols with a change further back;
 3. records the symbols and dates last. Until then readers see the state before the batch.
 
 A layer's row is current until a later batch recomputes its symbol from its date or an earlier
@@ -47,6 +47,8 @@ from barworks.streaming.batches import (
 BASE_BATCH = -1
 #: Number of symbol buckets in the line log; a batch reads only the buckets it touches.
 BUCKETS = 16
+#: Bars that a recomputation goes on from: those of the longest frame, and of the month that it starts in.
+LAST_BARS = max(DEFAULT_LENGTH - 1, 31)
 _ORDER = ["_side", *ARRIVAL]
 _VALUES = schemas.HISTORY_COLUMNS[2:]
 
@@ -73,6 +75,7 @@ class RefreshTables:
         base = f"{self.root}/gen={generation}"
         self.lines = f"{base}/history_log"
         self.touched = f"{base}/touched"
+        self.last_bars = f"{base}/last_bars"
         self.core = f"{base}/core_log"
         self.business = f"{base}/business_log"
         self.mart = f"{base}/mart_log"
@@ -88,9 +91,10 @@ def _log_lines(arrived: DataFrame, tables: RefreshTables, batch_id: int) -> bool
     if reduced.isEmpty():
         return False
     (
-        # In time order, so that readers of recent days skip the rest of a file.
+        # In time order, so that readers of recent days skip the rest of a file. Large buckets are
+        # split over tasks, by their size, and small ones share one.
         reduced.select("symbol", "ts", *_ORDER, *_VALUES, symbol_bucket())
-        .repartition("bucket").sortWithinPartitions("bucket", "ts")
+        .hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket", "ts")
         .write.mode("overwrite").partitionBy("bucket").parquet(f"{tables.lines}/batch={batch_id}")
     )
     return True
@@ -109,7 +113,7 @@ def _refresh_layers(spark: SparkSession, tables: RefreshTables, batch_id: int) -
     """
     log = spark.read.option("basePath", tables.lines).parquet(f"{tables.lines}/batch=*").where(F.col("batch") <= batch_id)
     first = _touched(spark, tables, batch_id).isEmpty()
-    changed = _changed(log if first else log.where(F.col("batch") == batch_id)).persist()
+    changed, before = _changed(log if first else log.where(F.col("batch") == batch_id)).persist(), None
     try:
         # The bucket ids are bounded by BUCKETS, so the list is small whatever the batch size.
         start, buckets = changed.agg(F.min("from_date"), F.collect_set("bucket")).first()
@@ -121,23 +125,48 @@ def _refresh_layers(spark: SparkSession, tables: RefreshTables, batch_id: int) -
         spans = changed.select("symbol", "from_date")
         if first:
             write_batch(add_indicators(bars), tables.core, batch_id)
+            write_batch(_newest(_stored(spark, tables.core, batch_id)), tables.last_bars, batch_id)
         else:
-            newest = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
-            before = _view(spark, tables, "core", schemas.CORE_COLUMNS, batch_id).join(spans, "symbol")
-            known = before.where(F.col("trade_date") < F.col("from_date")).withColumn("_age", F.row_number().over(newest))
-            write_batch(add_indicators(bars, earlier=known.where(F.col("_age") < DEFAULT_LENGTH)), tables.core, batch_id)
+            last = _stored(spark, tables.last_bars, _touched(spark, tables, batch_id).agg(F.max("batch")).first()[0])
+            before = _bars_before(spark, tables, spans, last, batch_id).persist()
+            write_batch(add_indicators(bars, earlier=_newest(before, DEFAULT_LENGTH - 1)), tables.core, batch_id)
+            changed_bars = before.drop("from_date").unionByName(_stored(spark, tables.core, batch_id))
+            others = last.join(spans, "symbol", "left_anti")
+            write_batch(_newest(changed_bars).unionByName(others), tables.last_bars, batch_id)
         # Core bars are complete already, and their indicators are those of the business layer.
         write_batch(complete_bars(_stored(spark, tables.core, batch_id)), tables.business, batch_id)
         business = _stored(spark, tables.business, batch_id)
         if not first:
             # The month of the first changed date also holds earlier bars.
-            older = _view(spark, tables, "business", schemas.CORE_COLUMNS, batch_id).join(spans, "symbol").where(
-                (F.col("trade_date") < F.col("from_date")) & (F.col("trade_date") >= F.trunc("from_date", "month")))
+            older = before.where(F.col("trade_date") >= F.trunc("from_date", "month"))
             business = business.unionByName(older.select(*business.columns))
         write_batch(monthly_mart(business), tables.mart, batch_id)
         write_batch(spans, tables.touched, batch_id)
     finally:
         changed.unpersist()
+        if before is not None:
+            before.unpersist()
+
+
+def _newest(core: DataFrame, bars: int = LAST_BARS) -> DataFrame:
+    """Each symbol's last bars."""
+    by_age = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+    return core.withColumn("_age", F.row_number().over(by_age)).where(F.col("_age") <= bars).select(*schemas.CORE_COLUMNS)
+
+
+def _bars_before(spark: SparkSession, tables: RefreshTables, spans: DataFrame, last: DataFrame, batch_id: int) -> DataFrame:
+    """The last core bars before each symbol's first changed date, with that date.
+
+    ``last`` holds every symbol's last bars. It is all that symbols with new days only need.
+    """
+    ends = last.groupBy("symbol").agg(F.max("trade_date").alias("_end"))
+    dated = spans.join(ends, "symbol")
+    known = last.join(dated.where("from_date > _end").drop("_end"), "symbol")
+    corrected = dated.where("from_date <= _end").drop("_end")
+    if corrected.isEmpty():
+        return known
+    stored = _view(spark, tables, "core", schemas.CORE_COLUMNS, batch_id).join(corrected, "symbol")
+    return known.unionByName(_newest(stored.where("trade_date < from_date")).join(corrected, "symbol"))
 
 
 def _stored(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
@@ -181,6 +210,7 @@ def compact(spark: SparkSession, layout: Layout) -> int:
     merged = keep_last_by(lines, ["symbol", "ts"], _ORDER, [*_ORDER, *_VALUES, "bucket"])
     views = {
         "touched": touched.groupBy("symbol").agg(F.min("from_date").alias("from_date")),
+        "last_bars": _stored(spark, tables.last_bars, last),
         "core": current(spark, tables, "core", schemas.CORE_COLUMNS),
         "business": current(spark, tables, "business", schemas.CORE_COLUMNS),
         "mart": current(spark, tables, "mart", schemas.MART_COLUMNS),

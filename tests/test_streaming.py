@@ -1,12 +1,18 @@
 """Streaming jobs over a landing folder split into several files: batches, restarts, equality."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from barworks import schemas
 from barworks.jobs import bars_sql, streams_sql
+from barworks.operators.indicators import core_layer
+from barworks.operators.mart import monthly_mart
+from barworks.operators.merge import daily_bars_from_sources
 from barworks.plans.inputs import Tables
 from barworks.plans.layout import Layout
+from barworks.sources.landed import cast_bars
 from barworks.streaming import monitors, refresh, topic_bars
 from compare import duckdb_result, mismatches
 
@@ -131,3 +137,27 @@ def test_topic_stream_after_compaction(spark, data_root, scratch):
     stage(parts[1:], landing)
     got = topic_bars.stream_topic_bars(spark, layout, landing)
     assert mismatches(got, duckdb_result(sf, streams_sql.STREAM_TOPIC_BARS_SQL)) == []
+
+
+def test_new_days_need_no_stored_core_rows(spark, scratch, monkeypatch):
+    """Made-up bars: two symbols, then their next days, then a correction and a symbol of its own."""
+    first = dt.date(2024, 1, 1)
+    line = lambda symbol, day, close, batch: (
+        symbol, str(first + dt.timedelta(day)), *[str(close)] * 4, None, "5", batch, day, dt.datetime(2025, 1, 1) + dt.timedelta(batch))
+    price = lambda day: 50 + day * 7 % 11
+    files = [
+        [line(s, d, price(d), 0) for s in "AB" for d in range(70)],
+        [line("A", d, price(d), 1) for d in range(70, 75)] + [line("B", 70, "x", 1)],
+        [line("B", 71, 60, 2), line("C", 3, 9, 2)],
+        [line("A", 20, 99, 3), line("B", 72, 61, 3), line("B", 71, "x", 3)],
+    ]
+    read, view = [], refresh._view
+    monkeypatch.setattr(refresh, "_view", lambda *a, **k: read.append(a[2]) or view(*a, **k))
+    layout, history = Layout(f"{scratch}/run"), spark.createDataFrame([], schemas.BAR_HISTORY)
+    for number, lines in enumerate(files):
+        spark.createDataFrame(lines, schemas.LANDED_BARS).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        mart = refresh.incremental_refresh(spark, layout, history, f"{scratch}/landing")
+        landed = cast_bars(spark.createDataFrame([r for f in files[: number + 1] for r in f], schemas.LANDED_BARS))
+        want = monthly_mart(core_layer(daily_bars_from_sources(history, landed)))
+        assert mismatches(mart, want.toPandas()) == []
+        assert ("core" in read) == (number == 3)
