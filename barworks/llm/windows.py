@@ -4,8 +4,8 @@ A window is a run of ``length`` units (bytes or words). Each window has one anch
 depends on nothing but the window's content, so equal windows have equal anchors at equal places.
 Neighbouring windows mostly share an anchor; such a run of windows is a *context*.
 
-1. Documents are dealt out in blocks by ranges of their ids. An id whose rows exceed a block has a
-   range of its own, cut into blocks by a hash of the row. A block sends one fingerprint (anchor
+1. Documents are dealt out in blocks by a hash of the row or, where smaller ids matter, by ranges of
+   their ids. An id whose rows exceed a block has a range of its own, cut into blocks by the hash. A block sends one fingerprint (anchor
    and context) for each different context, packed by the anchor's bucket.
 2. A bucket answers which contexts other blocks have too. All windows of those repeat.
 3. Contexts that share an anchor but differ elsewhere may still share some windows. One copy of
@@ -30,7 +30,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 BLOCK_BYTES = 4 << 20
@@ -42,6 +42,8 @@ LISTED, TOGETHER = 64, 4096
 EARLIER, LATER, MIXED, CROWDED = 1, 2, 4, 8
 #: A block's number is its range of ids, then this many bits for its place in the range.
 RANGE_BITS = 32
+#: Stands for a missing id.
+LAST_ID = (1 << 63) - 1
 PACKED = "bucket long, block long, kind int, payload binary"
 
 _ODD = 0x9E3779B97F4A7C15
@@ -281,28 +283,14 @@ def _compare_prints(rows: pa.Table, only_smaller_ids: bool) -> pa.Table:
     return _packed([(r["bucket"], r["block"], PRINTS, p.tobytes()) for r, p in zip(pieces, parts)])
 
 
-def repeated_windows(docs: DataFrame, order: str, scheme: Scheme,
-                     finish: Callable[[bytes, np.ndarray, np.ndarray], dict], results: pa.Schema, ddl: str) -> DataFrame:
-    """Rows (columns of ``docs`` without the text, plus ``finish``'s results) for each document.
-
-    ``docs`` has ``order`` (a long id) and ``_text`` (UTF-8 bytes, never null). ``finish`` gets a
-    document's text, its units and a mask of the units that repeated windows cover.
-    """
-    fields = [f for f in docs.schema.fields if f.name != "_text"]
-    rest = [f.name for f in fields]
-    last = (1 << 63) - 1
-    rows = docs.withColumn("_id", F.coalesce(F.col(order).cast("long"), F.lit(last)))
-    total, least, most = rows.agg(F.sum(F.octet_length("_text")), F.min("_id"), F.max("_id")).first()
-    total = total or 0
-    spark = docs.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = min(BLOCK_BYTES, max(LEAST_BLOCK_BYTES, total // (2 * partitions)))
-    blocks = max(1, -(-total // size))
+def _dealt_by_id(rows: DataFrame, row: Column, size: int, blocks: int) -> DataFrame:
+    """``rows`` with the number of their block: ranges of ids, so that a later block has larger ids."""
+    least, most = rows.agg(F.min("_id"), F.max("_id")).first()
     bounds = rows.approxQuantile("_id", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 and least != most else []
     # At most one id for each block.
     large = {r["_id"]: -(-r["n"] // size) for r in rows.groupBy("_id").agg(F.sum(F.octet_length("_text")).alias("n"))
              .where(F.col("n") > size).collect()} if blocks > 1 else {}
-    bounds = sorted({min(int(b), last) for b in bounds} | {b for i in large for b in (max(i - 1, -last - 1), i)})
+    bounds = sorted({min(int(b), LAST_ID) for b in bounds} | {b for i in large for b in (max(i - 1, -LAST_ID - 1), i)})
     # Binary search of the id among the blocks' borders, the largest step first.
     steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
     borders = F.lit(bounds or [0])
@@ -313,10 +301,32 @@ def repeated_windows(docs: DataFrame, order: str, scheme: Scheme,
         parts = [1] * (len(bounds) + 1)
         for i, n in large.items():
             parts[bisect_left(bounds, i)] = n
-        hashed = [f.name for f in fields if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, VariantType)]
         count = F.get(F.lit(parts), found).cast("long")
-        number += F.when(count > 1, F.pmod(F.xxhash64("_text", *(F.col(f"`{c}`") for c in hashed)), count)).otherwise(0)
-    dealt = rows.withColumn("_block", number)
+        number += F.when(count > 1, F.pmod(row, count)).otherwise(0)
+    return rows.withColumn("_block", number)
+
+
+def repeated_windows(docs: DataFrame, order: str, scheme: Scheme,
+                     finish: Callable[[bytes, np.ndarray, np.ndarray], dict], results: pa.Schema, ddl: str) -> DataFrame:
+    """Rows (columns of ``docs`` without the text, plus ``finish``'s results) for each document.
+
+    ``docs`` has ``order`` (a long id) and ``_text`` (UTF-8 bytes, never null). ``finish`` gets a
+    document's text, its units and a mask of the units that repeated windows cover.
+    """
+    fields = [f for f in docs.schema.fields if f.name != "_text"]
+    rest = [f.name for f in fields]
+    rows = docs.withColumn("_id", F.coalesce(F.col(order).cast("long"), F.lit(LAST_ID)))
+    total = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    spark = docs.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = min(BLOCK_BYTES, max(LEAST_BLOCK_BYTES, total // (2 * partitions)))
+    blocks = max(1, -(-total // size))
+    hashed = [f.name for f in fields if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, VariantType)]
+    row = F.xxhash64("_text", *(F.col(f"`{c}`") for c in hashed))
+    if scheme.only_smaller_ids:
+        dealt = _dealt_by_id(rows, row, size, blocks)
+    else:
+        dealt = rows.withColumn("_block", F.shiftleft(F.pmod(row, F.lit(blocks)), RANGE_BITS))
     grouped = lambda: dealt.groupBy("_block")
     buckets = blocks
 
