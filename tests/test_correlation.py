@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from barworks.operators.correlation import correlated_symbols
+from barworks.operators.correlation import block_count, correlated_symbols
 
 
 def test_every_pair_is_compared_whatever_its_block(spark):
@@ -27,6 +27,14 @@ def test_every_pair_is_compared_whatever_its_block(spark):
                 found.append((-round(float(np.corrcoef(x, y)[0, 1]), 8), b, len(both)))
         want += [(a, rank, b, n, -r) for rank, (r, b, n) in enumerate(sorted(found)[:3], 1)]
     for block in (3, 100):
-        got = [(*r[:4], round(r[4], 8)) for r in correlated_symbols(core, 10, 3, block).collect()]
-        assert sorted(got) == sorted(want)
+        for returns in (40, 4_000_000):
+            got = [(*r[:4], round(r[4], 8)) for r in correlated_symbols(core, 10, 3, block, returns).collect()]
+            assert sorted(got) == sorted(want)
     assert correlated_symbols(core.limit(0)).count() == 0
+
+
+def test_series_are_sent_for_few_blocks():
+    """A series is sent once for each block, so their number follows the returns and not the symbols."""
+    assert block_count(100_000, 20_000_000, 12) <= 10
+    assert block_count(100_000, 400_000_000, 12) == 100
+    assert block_count(17, 500, 12) == block_count(0, 0, 12) == 1
