@@ -18,7 +18,7 @@ from barworks.operators.mart import require_columns
 from barworks.sources.history import path_exists
 
 #: Symbols whose models grow together in one task.
-TASK_SYMBOLS = 64
+TASK_SYMBOLS = 128
 
 MODELS = ("symbol string, label string, features array<string>, fitted_at timestamp, n_train bigint, depth int, rate double, "
           "cuts array<array<double>>, feature binary, cut binary, value binary")
@@ -49,10 +49,11 @@ def fit_by_symbol(rows: DataFrame, features: Sequence[str], label: str, path: st
     require_columns(rows, [label, *features], "training table")
     symbols = rows.select("symbol").distinct().count()
     # Equal groups don't depend on which other symbols there are, and neither do the models.
-    group = F.pmod(F.xxhash64("symbol"), F.lit(max(1, -(-symbols // task_symbols)))).alias("_group")
+    groups = max(1, -(-symbols // task_symbols))
     fit = _fitted(list(features), label, setting, trees, dt.datetime.now(dt.timezone.utc))
-    kept = rows.select("symbol", "year", "month", label, *features)
-    kept.groupBy(group).applyInArrow(fit, MODELS).write.mode("append").parquet(path)
+    kept = rows.select("symbol", "year", "month", label, *features, F.pmod(F.xxhash64("symbol"), F.lit(groups)).alias("_group"))
+    # The rows are few for the work they make, so their size must not decide on the number of tasks.
+    kept.repartition(groups, "_group").groupBy("_group").applyInArrow(fit, MODELS).write.mode("append").parquet(path)
 
 
 def registered(spark: SparkSession, path: str, label: str) -> DataFrame:
