@@ -32,10 +32,8 @@ def publish(messages: DataFrame, topic: str, servers: str | None = None, fmt: st
     """Sends the messages and returns how many were sent; a send error fails the job.
 
     ``fmt`` other than kafka writes the same records to files at ``path`` (used where no broker
-    is reachable). Empty input sends nothing and succeeds.
+    is reachable), compressed. Empty input sends nothing and succeeds.
     """
-    if messages.isEmpty():
-        return 0
     obs = Observation()
     records = messages.select("key", "value").observe(obs, F.count(F.lit(1)).alias("sent"))
     writer = records.write.format(fmt)
@@ -46,5 +44,5 @@ def publish(messages: DataFrame, topic: str, servers: str | None = None, fmt: st
             **PRODUCER_OPTIONS
         ).save()
     else:
-        writer.mode("append").option("compression", "none").save(path)
-    return int(obs.get["sent"])
+        writer.mode("append").option("compression", "gzip").save(path)
+    return int(obs.get.get("sent", 0))

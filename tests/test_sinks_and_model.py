@@ -88,6 +88,7 @@ def test_messages_carry_every_core_column_with_nulls(spark, data_root, scratch):
     assert len(value["trade_date"]) == 10
     sent = publish(msgs, "daily-bars", fmt="json", path=os.path.join(scratch, "out"))
     assert sent == core.count()
+    assert all(f.endswith(".json.gz") for f in os.listdir(os.path.join(scratch, "out")) if f.startswith("part-"))
     assert publish(msgs.limit(0), "daily-bars", fmt="json", path=os.path.join(scratch, "none")) == 0
 
 
