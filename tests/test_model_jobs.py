@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barworks.jobs import bars, layers, model
 from barworks.ml import backtest
 from barworks.ml.boosting import Setting
-from barworks.ml.model import DEPTH, LEARNING_RATE, TREES, load
+from barworks.ml.model import DEPTH, LEARNING_RATE, TREES, load, partitions_for
 from barworks.operators import features as feat
 from barworks.plans.inputs import Tables
 from barworks.session import WORK_DIR_CONF
@@ -146,3 +146,13 @@ def test_plans(spark, sf):
     assert any("PushedFilters: [" in line and "In(symbol" in line for line in history)
     table = layers.mart_jdbc_replace(spark, sf)
     assert table.rdd.getNumPartitions() == table.select("year").distinct().count() > 1
+
+
+def test_training_rows_are_spread_over_the_cores():
+    assert [partitions_for(n, 12) for n in (0, 9_000, 70_000, 700_000, 6_000_000)] == [1, 1, 7, 12, 30]
+
+
+def test_the_mart_is_computed_once_for_all_steps(spark, sf):
+    """Steps that share the mart read its stored rows, not the bars again."""
+    stored = model._mart(spark, sf)
+    assert stored.count() > 0 and not stored.inputFiles()
