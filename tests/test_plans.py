@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from barworks import schemas
 from barworks.jobs import bars, features, messages, reports
+from barworks.operators.cleaning import keep_last_by
+from barworks.operators.indicators import core_layer
+from barworks.operators.merge import dedup_by_date
 
 
 def plan(df) -> str:
@@ -20,6 +24,19 @@ def test_core_to_mart_plan_shape(spark, sf001):
     assert "partial_avg" in text
 
 
+def test_core_of_merged_history_shuffles_and_sorts_once(spark):
+    text = plan(core_layer(dedup_by_date(spark.createDataFrame([], schemas.BAR_HISTORY))))
+    assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
+    assert len(re.findall(r"\bSort \[", text)) == 1
+
+
+def test_values_that_order_rows_are_sent_once(spark):
+    rows = spark.createDataFrame([("k", 1, 5), ("k", 2, 3)], "key string, at int, value int")
+    last = keep_last_by(rows, ["key"], ["at"], ["at", "value"])
+    assert [tuple(r) for r in last.collect()] == [("k", 2, 3)]
+    assert len(re.findall(r"struct\([^)]*\)", plan(last))[0].split(", ")) == 4
+
+
 JOBS = [
     bars.mart, bars.core_bars, bars.upsert_history, bars.dedup_by_date, features.feature_matrix,
     features.regression_metrics, reports.bar_corrections, reports.history_coverage_gaps,
