@@ -91,10 +91,10 @@ def _log_lines(arrived: DataFrame, tables: RefreshTables, batch_id: int) -> bool
     if reduced.isEmpty():
         return False
     (
-        # In time order, so that readers of recent days skip the rest of a file. Large buckets are
-        # split over tasks, by their size, and small ones share one.
+        # In time order, so that readers of recent days skip the rest of a file. Each task of the
+        # reduction writes a file for each bucket; another shuffle would only make them fewer.
         reduced.select("symbol", "ts", *_ORDER, *_VALUES, symbol_bucket())
-        .hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket", "ts")
+        .sortWithinPartitions("bucket", "ts")
         .write.mode("overwrite").partitionBy("bucket").parquet(f"{tables.lines}/batch={batch_id}")
     )
     return True
@@ -105,6 +105,14 @@ def _changed(lines: DataFrame) -> DataFrame:
     return lines.groupBy("symbol", "bucket").agg(F.min(F.to_date("ts")).alias("from_date"))
 
 
+def logged_bars(lines: DataFrame) -> DataFrame:
+    """Valid daily bars of logged lines, dealt by symbol as the indicators need them.
+
+    The log holds a bar once for each batch at most, so a symbol's lines can meet at once.
+    """
+    return validate_daily(typed_daily_bars(daily_bars_from_arrivals(lines.repartition("symbol"))))
+
+
 def _refresh_layers(spark: SparkSession, tables: RefreshTables, batch_id: int) -> None:
     """Recomputes every layer from the dates on that the batch changed, and stores it under its id.
 
@@ -121,7 +129,7 @@ def _refresh_layers(spark: SparkSession, tables: RefreshTables, batch_id: int) -
             log.where(F.col("bucket").isin(buckets) & (F.col("ts") >= F.lit(start).cast("timestamp_ntz")))
             .join(changed, ["symbol", "bucket"]).where(F.to_date("ts") >= F.col("from_date"))
         )
-        bars = validate_daily(typed_daily_bars(daily_bars_from_arrivals(lines)))
+        bars = logged_bars(lines)
         spans = changed.select("symbol", "from_date")
         if first:
             write_batch(add_indicators(bars), tables.core, batch_id)

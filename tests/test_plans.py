@@ -7,8 +7,10 @@ import pytest
 from barworks import schemas
 from barworks.jobs import bars, features, messages, reports
 from barworks.operators.cleaning import keep_last_by
-from barworks.operators.indicators import core_layer
-from barworks.operators.merge import dedup_by_date
+from barworks.operators.indicators import add_indicators, core_layer
+from barworks.operators.merge import arrivals, dedup_by_date
+from barworks.sources.landed import cast_bars
+from barworks.streaming.refresh import logged_bars
 
 
 def plan(df) -> str:
@@ -30,6 +32,11 @@ def test_core_of_merged_history_shuffles_and_sorts_once(spark):
     assert len(re.findall(r"\bSort \[", text)) == 1
 
 
+def test_core_of_logged_lines_shuffles_once(spark):
+    lines = arrivals(spark.createDataFrame([], schemas.BAR_HISTORY), cast_bars(spark.createDataFrame([], schemas.LANDED_BARS)))
+    assert len(re.findall(r"Exchange hashpartitioning", plan(add_indicators(logged_bars(lines))))) == 1
+
+
 def test_values_that_order_rows_are_sent_once(spark):
     rows = spark.createDataFrame([("k", 1, 5), ("k", 2, 3)], "key string, at int, value int")
     last = keep_last_by(rows, ["key"], ["at"], ["at", "value"])
