@@ -11,19 +11,17 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barworks.llm.batches import text_bytes
-from barworks.sources.history import hadoop_fs
+from barworks.sources.history import arrow_store, hadoop_fs
 
 SUFFIX = ".warc.gz"
 #: Compressed bytes after which a task starts its next archive.
@@ -44,14 +42,6 @@ RECORDS = ("record_id string, record_type string, target_uri string, date string
            "payload_digest string, payload_bytes long, payload binary, file string, offset long")
 
 
-def _opened(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The store of a path as Spark names it, and the path inside the store."""
-    scheme, colon, rest = uri.partition(":")
-    if not colon or scheme == "file":
-        return pafs.LocalFileSystem(), "/" + (rest if colon else uri).lstrip("/")
-    return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _member(kind: str, record_id: str, uri: str | None, date: str, payload: bytes, refers_to: str | None) -> bytes:
     """One record as a gzip member. A revisit keeps the HTTP header and leaves out the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -71,7 +61,7 @@ def _member(kind: str, record_id: str, uri: str | None, date: str, payload: byte
 
 def _writer(folder: str, date: str, archive_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _opened(folder)
+        store, root = arrow_store(folder)
         task = TaskContext.get()
         out, files, records, size = None, 0, 0, 0
 
@@ -226,7 +216,7 @@ def _reader(schema: pa.Schema, split_bytes: int):
         rows, size = [], 0
         for batch in batches:
             for split in batch.to_pylist():
-                store, path = _opened(split["path"])
+                store, path = arrow_store(split["path"])
                 with store.open_input_file(path) as file:
                     source, end = _Source(file), split["start"] + split_bytes
                     at = source.magic(split["start"], end)

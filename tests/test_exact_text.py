@@ -5,8 +5,9 @@ from datetime import datetime
 
 import pytest
 
+from barworks import schemas
 from barworks.functions.parsing import parse_number_text, parse_timestamp_text
-from barworks.sources.csv_history import read_history_csv
+from barworks.sources.csv_history import read_history_csv, write_history_csv
 from barworks.sources.topic import decode_topic
 
 
@@ -59,3 +60,14 @@ def test_a_file_with_unknown_names_beside_a_good_one(spark, scratch):
     write(scratch, "B", "when,vol,first,top,bottom,last,x\n2024-01-02 00:00:00,60,1.0,2.0,0.5,1.5,1\n")
     with pytest.raises(ValueError, match="symbol=B.*lacks the columns ts, open"):
         read_history_csv(spark, scratch)
+
+
+def test_an_export_costs_the_driver_no_list_of_files(spark, scratch):
+    symbols = ["A/B", "50%", "x y", "É.XA", "0700", None, *(f"S{i}" for i in range(40))]
+    bars = [(s, datetime(2024, 1, d), 1.5, None, 1e-9, 12345678.9, 0.1, 3.0) for s in symbols for d in (3, 2)]
+    for rows in (bars, bars[:7]):
+        write_history_csv(spark.createDataFrame(rows, schemas.BAR_HISTORY), scratch + "/csv", partitions=3)
+        back = read_history_csv(spark, scratch + "/csv")
+        assert back.inputFiles() == []
+        assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, rows))
+        assert os.path.exists(scratch + "/csv/_SUCCESS")
