@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from barworks import schemas
 from barworks.functions.parsing import parse_timestamp_text
 from barworks.session import written
-from barworks.sources.history import arrow_store, hadoop_fs, holds_data
+from barworks.sources.history import arrow_store, hadoop_fs, holds_data, listed
 
 CSV_COLUMNS = ["ts", "open", "high", "low", "close", "adj_close", "volume"]
 
@@ -91,13 +91,8 @@ def _empty(spark: SparkSession) -> DataFrame:
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
     """(file, symbol, header) of each file that isn't empty. The driver lists the topmost folder only."""
-    store, root = arrow_store(path)
-    names = [i.path for i in store.get_file_info(pafs.FileSelector(root)) if i.base_name[0] not in "._"]
-    tasks = min(len(names), 4 * spark.sparkContext.defaultParallelism)
-    listed = spark.createDataFrame(pa.table({"file": pa.array(names, pa.string())})).repartition(max(tasks, 1))
-
     def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = arrow_store(path)
+        store, root = arrow_store(path)
         for batch in batches:
             found = []
             for top in store.get_file_info(batch["file"].to_pylist()):
@@ -112,7 +107,7 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
             columns = zip(*found) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["file", "symbol", "header"])
 
-    return listed.mapInArrow(headers, "file string, symbol string, header string")
+    return listed(spark, path).mapInArrow(headers, "file string, symbol string, header string")
 
 
 def _text(store: pafs.FileSystem, file: str) -> io.TextIOWrapper:

@@ -6,12 +6,14 @@ import csv
 import io
 import re
 from collections.abc import Iterator
+from itertools import islice, zip_longest
 from urllib.parse import unquote
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barworks import schemas
+from barworks.sources.history import arrow_store, listed
 from barworks.sources.landed import cast_bars
 
 #: File names: ticker, run date. Characters that a file name can't hold are written as %XX.
@@ -32,25 +34,37 @@ def read_csv_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     name isn't a ticker and a date, or whose header lacks a column other than the adjusted close,
     fails the read with an error that names it. Files are read whole.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    lines = files.select("path", "content").mapInPandas(_lines, _LINES)
-    return cast_bars(lines)
+    files = listed(spark, folder).where(F.col("file").endswith(".csv"))
+    return cast_bars(files.mapInArrow(_lines(folder), _LINES))
 
 
-def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _lines(folder: str):
     names = schemas.LANDED_BARS.fieldNames()
-    rows = []
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for row in _file_lines(path, content):
-                rows.append(row)
-                if len(rows) == _ROWS:
-                    yield pd.DataFrame(rows, columns=names, dtype=object)
-                    rows = []
-    yield pd.DataFrame(rows, columns=names, dtype=object)
-
-
-def _file_lines(path: str, content: bytes) -> Iterator[tuple]:
+    types = [pa.int64() if n in ("batch_id", "line_no") else pa.string() for n in names]
+
+    def gathered(columns: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = arrow_store(folder)
+        columns = [[] for _ in names]
+        for batch in batches:
+            for path in batch["file"].to_pylist():
+                with store.open_input_file(path) as file:
+                    content = file.read()
+                for some in _file_lines(path, content):
+                    for column, values in zip(columns, some):
+                        column += values
+                    if len(columns[0]) >= _ROWS:
+                        yield gathered(columns)
+                        columns = [[] for _ in names]
+        yield gathered(columns)
+
+    return lines
+
+
+def _file_lines(path: str, content: bytes) -> Iterator[list]:
+    """The columns of a file's lines, for some lines at a time."""
     name = FILE_NAME.fullmatch(path.rpartition("/")[2])
     if name is None:
         raise ValueError(f"{path} isn't named after a ticker and a date")
@@ -64,6 +78,10 @@ def _file_lines(path: str, content: bytes) -> Iterator[tuple]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     places = [header.index(c) if c in header else None for c in COLUMNS]
     ticker, run = unquote(name["ticker"]), name["run"]
-    for number, line in enumerate(lines, 1):
-        if line:
-            yield ticker, *(line[p] if p is not None and p < len(line) else None for p in places), 0, number, run
+    numbered = ((number, line) for number, line in enumerate(lines, 1) if line)
+    while some := list(islice(numbered, _ROWS)):
+        numbers, rows = zip(*some)
+        # Short lines end in nulls.
+        found, n = list(zip_longest(*rows)), len(rows)
+        values = [found[p] if p is not None and p < len(found) else [None] * n for p in places]
+        yield [[ticker] * n, *values, [0] * n, numbers, [run] * n]
